@@ -237,3 +237,7 @@ l AS (SELECT *, lead(role) OVER w AS next_role, lead({_GREEDY}) OVER w AS next_s
 SELECT conv_id, turn, content, sent_at FROM l
 WHERE role = 'user' AND (next_role IS NULL OR next_role <> 'assistant' OR next_sql IS NULL)
 """
+
+STREAMING_CHAT_SQL_SQL = f"""
+SELECT DISTINCT conv_id, turn, {_GREEDY} AS sql FROM chat_turns WHERE role = 'assistant'
+"""

@@ -329,3 +329,9 @@ SELECT {_ALL}, count(*) AS copies FROM aqi_history GROUP BY ALL HAVING count(*)
 DEDUPE_HISTORY_SQL = f"SELECT DISTINCT {_ALL} FROM aqi_history"
 
 HISTORY_PARTITION_BY_DATE_SQL = f"SELECT {_ALL}, {_D} AS date FROM aqi_history"
+
+HOURLY_LOCATION_AQI_SQL = """
+SELECT location_name, timezone('UTC', date_trunc('hour', timezone('UTC', loaded_at))) AS window_start,
+       count(*) AS rows, avg(aqi) AS aqi_mean
+FROM aqi_history GROUP BY ALL
+"""
