@@ -239,5 +239,8 @@ WHERE role = 'user' AND (next_role IS NULL OR next_role <> 'assistant' OR next_s
 """
 
 STREAMING_CHAT_SQL_SQL = f"""
-SELECT DISTINCT conv_id, turn, {_GREEDY} AS sql FROM chat_turns WHERE role = 'assistant'
+WITH a AS (SELECT conv_id, turn, {_GREEDY} AS sql,
+                  row_number() OVER (PARTITION BY conv_id, turn ORDER BY sent_at, content) AS n
+           FROM chat_turns WHERE role = 'assistant')
+SELECT conv_id, turn, sql FROM a WHERE n = 1
 """

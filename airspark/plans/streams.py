@@ -32,4 +32,4 @@ def streaming_chat_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     source = history_stream.stream_table(spark, data_dir, "chat_turns.parquet", chat_stream.CHAT_SCHEMA)
     out = posixpath.join(work, "replies")
     chat_stream.streaming_chat_sql(spark, source, out, posixpath.join(work, "checkpoint"))
-    return spark.read.parquet(out)
+    return chat_stream.read_chat_sql(spark, out)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airspark.functions.sqltext import greedy_sql
+from airspark.sources.versioned import read_all, write_batch_partition
 
 CHAT_SCHEMA = T.StructType(
     [
@@ -20,22 +21,35 @@ CHAT_SCHEMA = T.StructType(
 
 
 def streaming_chat_sql(spark: SparkSession, source: DataFrame, out_path: str, checkpoint: str) -> None:
-    """One row per assistant reply with its greedy-rule SQL, appended as replies arrive.
+    """Extracts the greedy-rule SQL of assistant replies as turns arrive.
 
-    Resent turns are dropped by key in the state store, and the file sink commits each
-    micro-batch exactly once, so a restart neither loses nor repeats replies. There is no
-    watermark: replies out of time order are still processed.
+    Each micro-batch replaces its own ``batch_id`` partition of the output, so a batch
+    replayed after a restart rewrites the same rows. No state is kept between batches and
+    there is no watermark: replies out of time order are processed like any other.
     """
-    replies = (
-        source.where(F.col("role") == "assistant")
-        .dropDuplicates(["conv_id", "turn"])
-        .select("conv_id", "turn", greedy_sql(F.col("content")).alias("sql"))
+    replies = source.where(F.col("role") == "assistant").select(
+        "conv_id", "turn", "sent_at", "content", greedy_sql(F.col("content")).alias("sql")
     )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch, out_path, batch_id)
+
     query = (
-        replies.writeStream.format("parquet")
-        .option("path", out_path)
+        replies.writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+
+
+def read_chat_sql(spark: SparkSession, out_path: str) -> DataFrame:
+    """One row per reply key: the first arrival wins, then the earliest ``sent_at``, then the text.
+
+    A resent reply therefore adds nothing, whatever batch it arrives in.
+    """
+    df = read_all(spark, out_path)
+    if df is None:
+        return spark.createDataFrame([], "conv_id bigint, turn bigint, sql string")
+    first = F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy("batch_id", "sent_at", "content"))
+    return df.withColumn("_n", first).where(F.col("_n") == 1).select("conv_id", "turn", "sql")

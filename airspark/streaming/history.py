@@ -97,5 +97,8 @@ def streaming_hourly_location_aqi(
 def read_hourly(spark: SparkSession, out_path: str) -> DataFrame:
     """The last emitted state of every (location, hour) window."""
     df = read_all(spark, out_path)
+    if df is None:
+        schema = "location_name string, window_start timestamp, rows bigint, aqi_mean double"
+        return spark.createDataFrame([], schema)
     last = df.groupBy("location_name", "window_start").agg(F.max_by(F.struct("rows", "aqi_mean"), "batch_id").alias("v"))
     return last.select("location_name", "window_start", F.col("v.rows").alias("rows"), F.col("v.aqi_mean").alias("aqi_mean"))
