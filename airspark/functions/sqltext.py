@@ -43,6 +43,17 @@ def may_be_query(statement: Column) -> Column:
     return lead.isin(list(QUERY_LEAD_WORDS))
 
 
+def statement_shape(statement: Column) -> Column:
+    """The statement with each simple single-quoted literal emptied, for parse checks.
+
+    Whether a statement parses does not depend on the text inside its string literals.
+    Masking is exact only when every single quote delimits a literal, so statements with
+    backslashes, backticks, double quotes or comments keep their full text.
+    """
+    plain = ~statement.rlike(r"[\\`\"]|--|/\*")
+    return F.when(plain, F.regexp_replace(statement, r"'[^']*'", "''")).otherwise(statement)
+
+
 def table_references(statement: Column) -> Column:
     """Lower-case names that follow FROM or JOIN, minus the names the statement defines in WITH."""
     refs = F.regexp_extract_all(statement, F.lit(r"(?i)\b(?:from|join)\s+([A-Za-z_][A-Za-z0-9_.]*)"), 1)

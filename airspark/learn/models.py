@@ -15,6 +15,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, Imputer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,7 +102,8 @@ FORECAST_FEATURES = ("prev_aqi", "lag2", "lag3", "mean3", "mean6", "mean12", "me
 def aqi_next_load_forecast(history: DataFrame, split: dt.datetime = DEFAULT_SPLIT) -> DataFrame:
     """Predicts each load's greatest index from the location's earlier loads.
 
-    A Huber-loss linear model over lags and trailing means is fitted on loads before
+    A least-squares linear model over lags and trailing means, solved from its normal
+    equations in a single pass over the training loads, is fitted on loads before
     ``split`` and scores loads from ``split`` on whose previous load has an index. Missing
     lags fall back to the previous value.
     """
@@ -111,16 +113,19 @@ def aqi_next_load_forecast(history: DataFrame, split: dt.datetime = DEFAULT_SPLI
         *[F.coalesce(F.col(c), F.col("prev_aqi")).alias(c) for c in FORECAST_FEATURES],
     ).where(F.col("prev_aqi").isNotNull() & F.col("aqi_max").isNotNull())
     assembler = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features")
-    train = assembler.transform(filled.where(F.col("loaded_at") < _split_col(split)))
+    train = assembler.transform(filled.where(F.col("loaded_at") < _split_col(split))).persist(StorageLevel.MEMORY_AND_DISK)
     test = assembler.transform(filled.where(F.col("loaded_at") >= _split_col(split)))
-    model = LinearRegression(featuresCol="features", labelCol="aqi_max", loss="huber", maxIter=50, regParam=0.0).fit(train)
+    try:
+        model = LinearRegression(featuresCol="features", labelCol="aqi_max", solver="normal", regParam=0.0).fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(test)
     return scored.select(
         "location_name", "loaded_at", F.col("aqi_max").alias("actual"), F.col("prediction").alias("predicted")
     )
 
 
-def band_from_pollutants(history: DataFrame, split: dt.datetime = DEFAULT_SPLIT, trees: int = 40, depth: int = 10, seed: int = 7) -> DataFrame:
+def band_from_pollutants(history: DataFrame, split: dt.datetime = DEFAULT_SPLIT, trees: int = 20, depth: int = 8, seed: int = 7) -> DataFrame:
     """Predicts a row's gap-free index band from its pollutant concentrations.
 
     A random forest is trained on rows before ``split`` and scores the rest; only rows
@@ -130,18 +135,21 @@ def band_from_pollutants(history: DataFrame, split: dt.datetime = DEFAULT_SPLIT,
         F.col("aqi").between(0, 500) & F.col("aqi").isNotNull()
         & F.expr(" AND ".join(f"{p} IS NOT NULL" for p in POLLUTANTS))
     ).select("location_name", "loaded_at", *POLLUTANTS, aqi_class(F.col("aqi")).alias("actual"))
-    train = usable.where(F.col("loaded_at") < _split_col(split))
+    train = usable.where(F.col("loaded_at") < _split_col(split)).persist(StorageLevel.MEMORY_AND_DISK)
     test = usable.where(F.col("loaded_at") >= _split_col(split))
-    indexer = StringIndexer(inputCol="actual", outputCol="label", handleInvalid="keep").fit(train)
-    pipeline = Pipeline(
-        stages=[
-            indexer,
-            VectorAssembler(inputCols=list(POLLUTANTS), outputCol="features"),
-            RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed),
-            IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
-        ]
-    )
-    model = pipeline.fit(train)
+    try:
+        indexer = StringIndexer(inputCol="actual", outputCol="label", handleInvalid="keep").fit(train)
+        pipeline = Pipeline(
+            stages=[
+                indexer,
+                VectorAssembler(inputCols=list(POLLUTANTS), outputCol="features"),
+                RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed),
+                IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
+            ]
+        )
+        model = pipeline.fit(train)
+    finally:
+        train.unpersist()
     return model.transform(test).select("location_name", "loaded_at", "actual", "predicted")
 
 

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airspark.functions.sqltext import greedy_sql, may_be_query, sql_blocks, statement_text, table_references
+from airspark.functions.sqltext import (
+    greedy_sql,
+    may_be_query,
+    sql_blocks,
+    statement_shape,
+    statement_text,
+    table_references,
+)
 from airspark.functions.times import seconds_between
 
 PARSE_THREADS = 8
@@ -54,13 +61,14 @@ def screen_statements(spark: SparkSession, blocks: DataFrame) -> DataFrame:
     """Adds ``accepted`` to SQL blocks: true for a single read-only query.
 
     A cheap expression rejects statements that cannot be queries on the executors. Only
-    the distinct remaining statement texts go to the Spark SQL parser, which lives on the
-    driver; they stream there partition by partition and are parsed on a few threads.
-    Verdicts come back as a table keyed by a digest of the text and are joined to the blocks.
+    the distinct shapes of the remaining statements (string literals emptied) go to the
+    Spark SQL parser, which lives on the driver, so parse calls grow with the number of
+    statement templates rather than replies; they stream there partition by partition and
+    are parsed on a few threads. Verdicts come back as a table keyed by a digest of the
+    shape and are joined to the blocks.
     """
-    staged = blocks.withColumn("_stmt", statement_text(F.col("sql"))).withColumn(
-        "_key", F.sha2(F.col("_stmt"), 256)
-    )
+    stmt = statement_text(F.col("sql"))
+    staged = blocks.withColumn("_stmt", statement_shape(stmt)).withColumn("_key", F.sha2(F.col("_stmt"), 256))
     candidates = staged.where(may_be_query(F.col("_stmt"))).select("_key", "_stmt").dropDuplicates(["_key"])
 
     def verdict(row):
