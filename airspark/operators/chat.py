@@ -5,7 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException, ParseException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +17,7 @@ from airspark.functions.sqltext import (
     statement_text,
     table_references,
 )
+from airspark.functions.neighbours import with_neighbour
 from airspark.functions.times import seconds_between
 
 PARSE_THREADS = 8
@@ -117,28 +118,22 @@ def distinct_turns(turns: DataFrame) -> DataFrame:
 
 def unanswered_questions(turns: DataFrame) -> DataFrame:
     """User turns whose next turn is missing, not an assistant reply, or a reply without SQL."""
-    w = Window.partitionBy("conv_id").orderBy("turn")
     t = distinct_turns(turns).select(
-        "conv_id", "turn", "role", "content", "sent_at",
-        F.lead("role").over(w).alias("next_role"),
-        F.lead(greedy_sql(F.col("content"))).over(w).alias("next_sql"),
+        "conv_id", "turn", "role", "content", "sent_at", greedy_sql(F.col("content")).alias("sql")
     )
+    t = with_neighbour(t, "conv_id", "turn", ["role", "sql"], "next")
     open_q = (F.col("role") == "user") & (
-        F.col("next_role").isNull() | (F.col("next_role") != "assistant") | F.col("next_sql").isNull()
+        F.col("next_turn").isNull() | (F.col("next_role") != "assistant") | F.col("next_sql").isNull()
     )
     return t.where(open_q).select("conv_id", "turn", "content", "sent_at")
 
 
 def reply_latency(turns: DataFrame) -> DataFrame:
     """Seconds from each user question to the assistant reply directly after it."""
-    w = Window.partitionBy("conv_id").orderBy("turn")
-    t = distinct_turns(turns).select(
-        "conv_id", "turn", "role", "sent_at",
-        F.lag("role").over(w).alias("prev_role"),
-        F.lag("sent_at").over(w).alias("prev_at"),
-    )
+    t = distinct_turns(turns).select("conv_id", "turn", "role", "sent_at")
+    t = with_neighbour(t, "conv_id", "turn", ["role", "sent_at"], "previous")
     return t.where((F.col("role") == "assistant") & (F.col("prev_role") == "user")).select(
-        "conv_id", "turn", seconds_between(F.col("sent_at"), F.col("prev_at")).alias("latency_seconds")
+        "conv_id", "turn", seconds_between(F.col("sent_at"), F.col("prev_sent_at")).alias("latency_seconds")
     )
 
 

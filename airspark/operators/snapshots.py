@@ -153,16 +153,16 @@ def unlisted_sensor_counts(parsed: DataFrame, sensors: Sequence[str] = SENSORS)
 def duplicate_landed_content(files: DataFrame) -> DataFrame:
     """Files whose body equals another file's, with the group's first file and size.
 
-    Bodies are grouped by SHA-256 digest and length, so the shuffle carries a 32-byte key
-    per file rather than the body.
+    Bodies are keyed by SHA-256 digest and length, so shuffles carry a 32-byte key per
+    file rather than the body. Group size and first file are partial aggregates, so a
+    group of copies holding many files is combined inside each task; the join back to
+    the files is keyed by the digest, and adaptive execution splits a skewed group.
     """
     keyed = files.select("file_name", "modified_at", F.sha2(F.col("body"), 256).alias("digest"), F.length("body").alias("n"))
-    group = Window.partitionBy("digest", "n")
-    first = F.min(F.struct("modified_at", "file_name")).over(group)
-    return (
-        keyed.select("file_name", first["file_name"].alias("first_file"), F.count(F.lit(1)).over(group).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    groups = keyed.groupBy("digest", "n").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("modified_at", "file_name")).alias("first")
+    ).where(F.col("copies") >= 2)
+    return keyed.join(groups, ["digest", "n"]).select("file_name", F.col("first.file_name").alias("first_file"), "copies")
 
 
 def late_landed_files(parsed: DataFrame, hours: float = 1) -> DataFrame:
