@@ -57,8 +57,10 @@ def flatten_snapshots(parsed: DataFrame, sensors: Sequence[str] = SENSORS, keep:
     shuffle is keyed by file and spreads evenly.
     """
     valid = parsed.where("valid_json")
+    document = F.col("document") if "document" in parsed.columns else F.lit(0)
     entries = valid.select(
         F.col("file_name").alias("source_file"),
+        document.alias("_document"),
         fetch_time().alias("loaded_at"),
         *keep,
         F.explode(tagged_entries(F.col("snapshot"))).alias("e"),
@@ -66,6 +68,7 @@ def flatten_snapshots(parsed: DataFrame, sensors: Sequence[str] = SENSORS, keep:
     readings = F.col("e.entry.airComponents")
     per_entry = entries.select(
         "source_file",
+        "_document",
         "loaded_at",
         *keep,
         F.col("e.branch").alias("branch"),
@@ -73,7 +76,7 @@ def flatten_snapshots(parsed: DataFrame, sensors: Sequence[str] = SENSORS, keep:
         F.coalesce(F.size(readings), F.lit(0)).alias("n_readings"),
         *[sensor_sum(readings, s).alias(snake(s)) for s in sensors],
     ).where(F.col("location_name").isNotNull())
-    group = Window.partitionBy("source_file", "branch", "location_name")
+    group = Window.partitionBy("source_file", "_document", "branch", "location_name")
     sensor_cols = [snake(s) for s in sensors]
     out = per_entry.select(
         *ATTRIBUTE_COLUMNS,
