@@ -76,7 +76,10 @@ def refresh_record(spark: SparkSession, store: str, batch: DataFrame, batch_id:
 
     The accumulated history is partitioned by (date, batch), so re-adding a batch replaces
     its own partitions; the record is partitioned by date and only touched dates are
-    overwritten, from all rows seen so far for those dates.
+    overwritten, from all rows seen so far for those dates. Writes are not clustered by
+    date, so a date holding a large share of a batch is still written by many tasks. The
+    touched dates are collected to the driver to prune partitions; they are bounded by the
+    days one batch spans.
     """
     seen = posixpath.join(store, "history")
     record = posixpath.join(store, "record")
