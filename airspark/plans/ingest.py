@@ -1,7 +1,7 @@
 """Landing and loading: pages to landed files and ledger entries, pending files to history.
 
 A store is a folder holding ``landing/`` (landed files), ``ledger/`` (versioned ledger),
-``history/`` (the history table, partitioned by ingest run), and ``quarantine/`` and
+``history/`` (the history table, partitioned by load date and ingest run), and ``quarantine/`` and
 ``reports/`` for what a run sets aside. Loading is exactly-once per file name: a run first
 skips files whose rows are already in the history, writes the rest, and only then saves
 the ledger with those files marked read.
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from airspark.operators import ledger as ledger_ops
 from airspark.operators import pages as page_ops
 from airspark.operators import snapshots
+from airspark.functions.times import utc_date
 from airspark.schema import HISTORY_COLUMNS
 from airspark.session import work_folder
 from airspark.sources.landing import read_landing, write_landing
@@ -43,13 +44,13 @@ class Store:
         self.reports = posixpath.join(root, "reports")
 
 
-def _existing_files(spark: SparkSession, history_path: str) -> DataFrame | None:
+def _read_history(spark: SparkSession, history_path: str) -> DataFrame | None:
     try:
         df = spark.read.parquet(history_path)
         df.schema
     except AnalysisException:
         return None
-    return df.select("source_file").distinct()
+    return df
 
 
 def ingest_pending_files(
@@ -60,7 +61,13 @@ def ingest_pending_files(
     ``files`` is the landing set (``file_name``, ``body`` and any ``keep`` columns). A file
     listed several times loads once. Entries naming absent files are written to
     ``reports/missing_files``; bodies that are not valid JSON go to ``quarantine/files``
-    and count as processed. Rows carry ``ingest_run`` so a run's own rows can be read back.
+    and count as processed.
+
+    The history is partitioned by ``load_date`` (UTC date of ``loaded_at``) and
+    ``ingest_run``. Files already in the history (from a run that stopped before saving
+    the ledger) are looked up only in the partitions of the pending files' load dates: the
+    distinct dates (bounded by the days the backlog spans) become a partition filter, so a
+    run reads a few days of one column rather than the whole table.
     """
     ledgers = LedgerStore(spark, store.ledger)
     if ledger_seed is not None:
@@ -74,17 +81,27 @@ def ingest_pending_files(
     missing.withColumn("ingest_run", F.lit(run)).write.mode("append").parquet(posixpath.join(store.reports, "missing_files"))
 
     candidates = files.join(pending_names, "file_name", "left_semi")
-    loaded_before = _existing_files(spark, store.history)
-    to_load = candidates if loaded_before is None else candidates.join(
-        loaded_before.withColumnRenamed("source_file", "file_name"), "file_name", "left_anti"
-    )
-    parsed = snapshots.parse_snapshots(to_load).cache()
+    parsed = snapshots.parse_snapshots(candidates).withColumn(
+        "load_date", utc_date(snapshots.fetch_time())
+    ).cache()
     try:
-        parsed.where(~F.col("valid_json")).select("file_name", "body", F.lit(run).alias("ingest_run")).write.mode(
+        existing = _read_history(spark, store.history)
+        to_load = parsed
+        if existing is not None:
+            dates = [r[0] for r in parsed.where(F.col("load_date").isNotNull()).select("load_date").distinct().collect()]
+            loaded = (
+                existing.where(F.col("load_date").isin(dates))
+                .select(F.col("source_file").alias("file_name"), "load_date")
+                .distinct()
+            )
+            to_load = parsed.join(loaded, ["file_name", "load_date"], "left_anti")
+        to_load.where(~F.col("valid_json")).select("file_name", "body", F.lit(run).alias("ingest_run")).write.mode(
             "append"
         ).parquet(posixpath.join(store.quarantine, "files"))
-        rows = snapshots.flatten_snapshots(parsed, keep=keep).select(*HISTORY_COLUMNS, *keep, "source_file")
-        rows.withColumn("ingest_run", F.lit(run)).write.mode("append").partitionBy("ingest_run").parquet(store.history)
+        rows = snapshots.flatten_snapshots(to_load, keep=keep).select(*HISTORY_COLUMNS, *keep, "source_file")
+        rows.withColumn("load_date", utc_date(F.col("loaded_at"))).withColumn("ingest_run", F.lit(run)).write.mode(
+            "append"
+        ).partitionBy("load_date", "ingest_run").parquet(store.history)
     finally:
         parsed.unpersist()
 
