@@ -112,8 +112,16 @@ def conversation_sql_stats(turns: DataFrame, screened: DataFrame) -> DataFrame:
 
 
 def distinct_turns(turns: DataFrame) -> DataFrame:
-    """One row per (conv_id, turn); resent turns are whole-row copies."""
-    return turns.dropDuplicates(["conv_id", "turn"])
+    """One row per (conv_id, turn).
+
+    Resent turns are whole-row copies; where rows of one key differ, the earliest
+    ``sent_at`` wins, then role, then content, so the choice is deterministic. The pick is
+    a partial aggregate, combined inside each task before the shuffle.
+    """
+    first = F.min(F.struct("sent_at", "role", "content")).alias("r")
+    return turns.groupBy("conv_id", "turn").agg(first).select(
+        "conv_id", "turn", "r.role", "r.content", "r.sent_at"
+    )
 
 
 def unanswered_questions(turns: DataFrame) -> DataFrame:
@@ -226,7 +234,8 @@ SELECT conv_id, turn, CAST(i AS BIGINT) AS block_no, b[i] AS sql FROM a, range(1
 """
 
 REPLY_LATENCY_SQL = """
-WITH d AS (SELECT DISTINCT ON (conv_id, turn) conv_id, turn, role, sent_at FROM chat_turns),
+WITH d AS (SELECT DISTINCT ON (conv_id, turn) conv_id, turn, role, sent_at FROM chat_turns
+           ORDER BY conv_id, turn, sent_at, role, content),
 l AS (SELECT *, lag(role) OVER w AS prev_role, lag(sent_at) OVER w AS prev_at FROM d
       WINDOW w AS (PARTITION BY conv_id ORDER BY turn))
 SELECT conv_id, turn, (epoch_us(sent_at) - epoch_us(prev_at)) / 1e6 AS latency_seconds
@@ -234,7 +243,8 @@ FROM l WHERE role = 'assistant' AND prev_role = 'user'
 """
 
 UNANSWERED_QUESTIONS_SQL = f"""
-WITH d AS (SELECT DISTINCT ON (conv_id, turn) conv_id, turn, role, content, sent_at FROM chat_turns),
+WITH d AS (SELECT DISTINCT ON (conv_id, turn) conv_id, turn, role, content, sent_at FROM chat_turns
+           ORDER BY conv_id, turn, sent_at, role, content),
 l AS (SELECT *, lead(role) OVER w AS next_role, lead({_GREEDY}) OVER w AS next_sql FROM d
       WINDOW w AS (PARTITION BY conv_id ORDER BY turn))
 SELECT conv_id, turn, content, sent_at FROM l
