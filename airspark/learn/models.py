@@ -125,7 +125,7 @@ def aqi_next_load_forecast(history: DataFrame, split: dt.datetime = DEFAULT_SPLI
     )
 
 
-def band_from_pollutants(history: DataFrame, split: dt.datetime = DEFAULT_SPLIT, trees: int = 20, depth: int = 8, seed: int = 7) -> DataFrame:
+def band_from_pollutants(history: DataFrame, split: dt.datetime = DEFAULT_SPLIT, trees: int = 10, depth: int = 8, seed: int = 7) -> DataFrame:
     """Predicts a row's gap-free index band from its pollutant concentrations.
 
     A random forest is trained on rows before ``split`` and scores the rest; only rows

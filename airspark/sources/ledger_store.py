@@ -20,6 +20,7 @@ class LedgerStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._version: int | None = None
 
     def _all(self) -> DataFrame | None:
         try:
@@ -30,11 +31,15 @@ class LedgerStore:
         return df
 
     def current_version(self) -> int:
-        df = self._all()
-        if df is None:
-            return -1
-        found = df.select(F.max("version")).first()[0]
-        return -1 if found is None else int(found)
+        """The newest version number (-1 when empty), read once per store object.
+
+        A store object assumes it is the only writer while it is in use.
+        """
+        if self._version is None:
+            df = self._all()
+            found = None if df is None else df.select(F.max("version")).first()[0]
+            self._version = -1 if found is None else int(found)
+        return self._version
 
     def latest(self) -> DataFrame:
         """The newest complete version, in ledger columns."""
@@ -47,6 +52,7 @@ class LedgerStore:
         """Writes ``ledger`` as the next version and returns its number."""
         version = self.current_version() + 1
         ledger.select(*LEDGER_COLUMNS).write.mode("errorifexists").parquet(posixpath.join(self.path, f"version={version}"))
+        self._version = version
         return version
 
     def ensure(self, seed: DataFrame) -> None:

@@ -63,7 +63,7 @@ def test_restart_after_write_before_ledger_save(spark, sf_small):
     ledgers.save(spark.read.parquet(st.ledger).where("version = 0").drop("version"))
     again = ingest_pending_files(spark, st, files)
     assert again.count() == 0 and spark.read.parquet(st.history).count() == loaded
-    assert ledgers.latest().where(F.col("file_name").isin([r.file_name for r in files.collect()]) & ~F.col("is_read")).count() == 0
+    assert LedgerStore(spark, st.ledger).latest().where(F.col("file_name").isin([r.file_name for r in files.collect()]) & ~F.col("is_read")).count() == 0
 
 
 def test_land_and_page_to_history_rerun(spark, sf_small):
