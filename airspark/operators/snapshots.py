@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airspark.functions.readings import is_bad_value, sensor_sum, tagged_entries
+from airspark.functions.readings import is_bad_value, sensor_sums, tagged_entries
 from airspark.functions.times import file_name_time, parse_utc, seconds_between, snapshot_name
 from airspark.schema import (
     ATTRIBUTE_COLUMNS,
@@ -52,8 +52,8 @@ def flatten_snapshots(parsed: DataFrame, sensors: Sequence[str] = SENSORS, keep:
     sensor. The two arrays are never merged. ``loaded_at`` is the fetch time and
     ``source_file`` the file name. Columns named in ``keep`` are carried through.
 
-    Per-entry sums come from higher-order functions inside each row, with no explode of
-    the readings; the group sums are one window over (file, array, name), so the only
+    Per-entry sums come from one ``aggregate`` pass over each entry's readings inside its
+    row, with no explode of the readings; the group sums are one window over (file, array, name), so the only
     shuffle is keyed by file and spreads evenly.
     """
     valid = parsed.where("valid_json")
@@ -74,8 +74,8 @@ def flatten_snapshots(parsed: DataFrame, sensors: Sequence[str] = SENSORS, keep:
         F.col("e.branch").alias("branch"),
         *[F.col(f"e.entry.{a}").alias(snake(a)) for a in ATTRIBUTES],
         F.coalesce(F.size(readings), F.lit(0)).alias("n_readings"),
-        *[sensor_sum(readings, s).alias(snake(s)) for s in sensors],
-    ).where(F.col("location_name").isNotNull())
+        sensor_sums(readings, sensors).alias("sums"),
+    ).where(F.col("location_name").isNotNull()).select("*", "sums.*").drop("sums")
     group = Window.partitionBy("source_file", "_document", "branch", "location_name")
     sensor_cols = [snake(s) for s in sensors]
     out = per_entry.select(
