@@ -33,14 +33,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Jobs that write tables, landing files or streaming checkpoints put them below it, so
-    a lost executor's work survives on shared storage.
+    a lost executor's work survives on shared storage. Without that setting the session's
+    warehouse folder, where managed tables live, is used instead.
     """
     found = spark.sparkContext.getCheckpointDir()
     if found:
         return found
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
+    for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"):
+        configured = spark.conf.get(key, None)
+        if configured:
+            return configured
     raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints and work tables")
 
 
