@@ -173,15 +173,14 @@ def run_query(spark: SparkSession, sql: str, limit: int | None = None) -> DataFr
     return df.limit(limit) if limit is not None else df
 
 
-def answer_rows(spark: SparkSession, statement: str) -> DataFrame | None:
-    """The rows of one statement as JSON text, tagged with the statement's digest."""
+def answer_rows(spark: SparkSession, key: str, statement: str) -> tuple[DataFrame | None, str | None]:
+    """The rows of one statement as JSON text tagged with its key, or the analysis error."""
     try:
         df = spark.sql(wrap_statement(statement))
-    except AnalysisException:
-        return None
-    return df.select(F.to_json(F.struct(*[F.col("`" + c + "`") for c in df.columns])).alias("answer")).withColumn(
-        "_key", F.sha2(F.lit(statement), 256)
-    )
+    except AnalysisException as err:
+        return None, str(err).splitlines()[0]
+    cols = [F.col("`" + c.replace("`", "``") + "`") for c in df.columns]
+    return df.select(F.to_json(F.struct(*cols)).alias("answer"), F.lit(key).alias("_key")), None
 
 
 def chat_answers(spark: SparkSession, screened: DataFrame, out_path: str, chunk: int = 64) -> DataFrame:
@@ -189,38 +188,62 @@ def chat_answers(spark: SparkSession, screened: DataFrame, out_path: str, chunk:
 
     Every statement needs planning by the driver, so the distinct accepted texts stream
     there; their results are unioned in chunks and appended to ``out_path``, so no plan
-    grows with the number of statements. Blocks whose statement fails analysis or returns
-    nothing keep one row with a NULL answer.
+    grows with the number of statements. A chunk that fails at run time is retried one
+    statement at a time. Blocks whose statement fails keep one row with ``error`` set;
+    blocks whose statement returns nothing keep one row with a NULL answer.
     """
     accepted = screened.where("accepted").withColumn("_stmt", statement_text(F.col("sql"))).withColumn(
         "_key", F.sha2(F.col("_stmt"), 256)
     )
     texts = accepted.select("_key", "_stmt").dropDuplicates(["_key"])
-    empty = T.StructType([T.StructField("answer", T.StringType()), T.StructField("_key", T.StringType())])
-    spark.createDataFrame([], empty).write.mode("overwrite").parquet(out_path)
+    schema = T.StructType([T.StructField("answer", T.StringType()), T.StructField("_key", T.StringType())])
+    answers_path, errors_path = out_path + "/answers", out_path + "/errors"
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(answers_path)
+    errors: list[tuple[str, str]] = []
 
     def plan(row):
-        return answer_rows(spark, row["_stmt"])
+        frame, err = answer_rows(spark, row["_key"], row["_stmt"])
+        return row["_key"], frame, err
 
     batch: list = []
     with ThreadPoolExecutor(PARSE_THREADS) as pool:
-        for frame in pool.map(plan, texts.toLocalIterator(prefetchPartitions=True)):
-            if frame is not None:
-                batch.append(frame)
+        for key, frame, err in pool.map(plan, texts.toLocalIterator(prefetchPartitions=True)):
+            if err is not None:
+                errors.append((key, err))
+            else:
+                batch.append((key, frame))
             if len(batch) >= chunk:
-                _append_union(batch, out_path)
+                errors.extend(_append_answers(batch, answers_path))
                 batch = []
     if batch:
-        _append_union(batch, out_path)
-    answers = spark.read.parquet(out_path)
-    return accepted.join(answers, "_key", "left").select("conv_id", "turn", "block_no", "sql", "answer")
+        errors.extend(_append_answers(batch, answers_path))
+    error_schema = T.StructType([T.StructField("_key", T.StringType()), T.StructField("error", T.StringType())])
+    spark.createDataFrame(errors, error_schema).write.mode("overwrite").parquet(errors_path)
+    answers = spark.read.parquet(answers_path)
+    failed = spark.read.parquet(errors_path)
+    return (
+        accepted.join(answers, "_key", "left")
+        .join(failed, "_key", "left")
+        .select("conv_id", "turn", "block_no", "sql", "answer", "error")
+    )
 
 
-def _append_union(frames: list, out_path: str) -> None:
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f)
-    union.write.mode("append").parquet(out_path)
+def _append_answers(batch: list, out_path: str) -> list[tuple[str, str]]:
+    """Appends a chunk of answer frames; on a run-time failure, one statement at a time."""
+    union = batch[0][1]
+    for _, frame in batch[1:]:
+        union = union.unionByName(frame)
+    try:
+        union.write.mode("append").parquet(out_path)
+        return []
+    except Exception:
+        failed = []
+        for key, frame in batch:
+            try:
+                frame.write.mode("append").parquet(out_path)
+            except Exception as err:
+                failed.append((key, str(err).splitlines()[0][:500]))
+        return failed
 
 
 _GREEDY = "NULLIF(regexp_extract(content, '(?s)```sql\\n(.*)\\n```', 1), '')"

@@ -82,3 +82,24 @@ def test_latency_and_unanswered(spark):
     assert [(r.turn, r.latency_seconds) for r in lat] == [(1, 1.5), (4, -3660.0)]
     open_q = chat.unanswered_questions(df).orderBy("turn").collect()
     assert [r.turn for r in open_q] == [2, 5]
+
+
+def test_chat_answers_keep_errors_and_empty_results(spark):
+    import json
+    import tempfile
+
+    spark.createDataFrame([("A", 10.0), ("B", 20.0)], "Location string, AQI_US double").createOrReplaceTempView("answer_probe")
+    replies = [
+        "```sql\nSELECT Location FROM answer_probe WHERE AQI_US > 15\n```",
+        "```sql\nSELECT nowhere FROM answer_probe\n```",
+        "```sql\nSELECT Location FROM answer_probe WHERE AQI_US > 99\n```",
+        "```sql\nDROP VIEW answer_probe\n```",
+    ]
+    screened = chat.sql_statement_screen(spark, turns(spark, replies))
+    out = chat.chat_answers(spark, screened, tempfile.mkdtemp(prefix="run-", dir="/tmp")).orderBy("turn").collect()
+    assert [(r.turn, r.answer and json.loads(r.answer), r.error is not None) for r in out] == [
+        (0, {"Location": "B"}, False),
+        (1, None, True),
+        (2, None, False),
+    ]
+    assert spark.catalog.tableExists("answer_probe")
