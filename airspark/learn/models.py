@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IndexToString, Imputer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark import StorageLevel
@@ -41,18 +41,24 @@ def station_profiles(history: DataFrame, measures=PROFILE_MEASURES) -> DataFrame
 def station_profile_clusters(history: DataFrame, k: int = 5, max_iter: int = 30, seed: int = 7) -> DataFrame:
     """Groups locations with similar pollution profiles by k-means on standardised profile means.
 
-    Missing means are imputed with the column mean before scaling. Returns each location's
+    With fewer locations than ``k``, each location can be its own cluster. A missing
+    mean is filled with the column's mean over all locations (0 when the column
+    has no values at all) before scaling. Returns each location's
     cluster, its distance to the cluster centre in scaled units, and its profile.
     """
     profiles = station_profiles(history)
     cols = list(PROFILE_MEASURES)
     filled = [f"{c}_filled" for c in cols]
+    profiles = profiles.select(
+        "*",
+        *[F.coalesce(F.col(c), profiles.select(F.avg(c)).scalar(), F.lit(0.0)).alias(f) for c, f in zip(cols, filled)],
+    )
     pipeline = Pipeline(
         stages=[
-            Imputer(inputCols=cols, outputCols=filled, strategy="mean"),
             VectorAssembler(inputCols=filled, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", predictionCol="cluster"),
+            KMeans(k=max(1, min(k, profiles.count())), maxIter=max_iter, seed=seed, featuresCol="features",
+                   predictionCol="cluster"),
         ]
     )
     model = pipeline.fit(profiles)
@@ -116,6 +122,8 @@ def aqi_next_load_forecast(history: DataFrame, split: dt.datetime = DEFAULT_SPLI
     train = assembler.transform(filled.where(F.col("loaded_at") < _split_col(split))).persist(StorageLevel.MEMORY_AND_DISK)
     test = assembler.transform(filled.where(F.col("loaded_at") >= _split_col(split)))
     try:
+        if train.isEmpty():
+            raise ValueError(f"no loads with a previous index before {split:%Y-%m-%d} to train on")
         model = LinearRegression(featuresCol="features", labelCol="aqi_max", solver="normal", regParam=0.0).fit(train)
     finally:
         train.unpersist()
@@ -138,6 +146,8 @@ def band_from_pollutants(history: DataFrame, split: dt.datetime = DEFAULT_SPLIT,
     train = usable.where(F.col("loaded_at") < _split_col(split)).persist(StorageLevel.MEMORY_AND_DISK)
     test = usable.where(F.col("loaded_at") >= _split_col(split))
     try:
+        if train.isEmpty():
+            raise ValueError(f"no complete pollutant rows before {split:%Y-%m-%d} to train on")
         indexer = StringIndexer(inputCol="actual", outputCol="label", handleInvalid="keep").fit(train)
         pipeline = Pipeline(
             stages=[
