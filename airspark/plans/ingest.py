@@ -12,7 +12,6 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from airspark.session import work_folder
 from airspark.sources.landing import read_landing, write_landing
 from airspark.sources.ledger_store import LedgerStore
 from airspark.sources.tables import ingest_ledger, landed_files, web_pages
+from airspark.sources.versioned import read_all
 
 INGEST_PENDING_FILES_SQL = f"""
 WITH flat AS ({snapshots.FLATTEN_SNAPSHOTS_SQL})
@@ -44,15 +44,6 @@ class Store:
         self.reports = posixpath.join(root, "reports")
 
 
-def _read_history(spark: SparkSession, history_path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(history_path)
-        df.schema
-    except AnalysisException:
-        return None
-    return df
-
-
 def ingest_pending_files(
     spark: SparkSession, store: Store, files: DataFrame, ledger_seed: DataFrame | None = None, keep: tuple = ()
 ) -> DataFrame:
@@ -85,7 +76,7 @@ def ingest_pending_files(
         "load_date", utc_date(snapshots.fetch_time())
     ).cache()
     try:
-        existing = _read_history(spark, store.history)
+        existing = read_all(spark, store.history)
         to_load = parsed
         if existing is not None:
             dates = [r[0] for r in parsed.where(F.col("load_date").isNotNull()).select("load_date").distinct().collect()]
