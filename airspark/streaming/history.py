@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airspark.functions.times import MICROS_PER_HOUR, utc_hour
 from airspark.operators.current import current_readings, latest_rows
 from airspark.schema import HISTORY_SCHEMA
 from airspark.sources.versioned import read_all, read_latest, write_batch_partition, write_version
@@ -70,35 +73,53 @@ def streaming_hourly_location_aqi(
 ) -> None:
     """Hourly tumbling-window rows and mean index per location, with a late-data limit.
 
-    The watermark trails the greatest ``loaded_at`` seen by ``late_hours``; rows behind it
-    are dropped and never reopen a window. Each micro-batch writes the windows it changed
-    into its own batch partition; :func:`read_hourly` keeps each window's last version.
+    A row counts unless its ``loaded_at`` is more than ``late_hours`` behind the greatest
+    ``loaded_at`` of rows that arrived in earlier micro-batches. Each micro-batch records
+    its own greatest time in ``marks/`` and appends its accepted rows as partial sums per
+    (location, UTC hour) into its own batch partition of ``windows/``; a replayed batch
+    rewrites exactly those partitions. Spark's windowed watermark is not used because it
+    drops late rows by window end, which would still count rows up to an hour past the
+    limit. Late rows never reach a window, so a window whose end is behind the limit is
+    final.
     """
-    windows = (
-        source.withWatermark("loaded_at", f"{late_hours} hours")
-        .groupBy("location_name", F.window("loaded_at", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.avg("aqi").alias("aqi_mean"))
-        .select("location_name", F.col("window.start").alias("window_start"), "rows", "aqi_mean")
-    )
+    marks, windows = posixpath.join(out_path, "marks"), posixpath.join(out_path, "windows")
+    limit_micros = late_hours * MICROS_PER_HOUR
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, out_path, batch_id)
-
-    query = (
-        windows.writeStream.outputMode("update")
-        .foreachBatch(store)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+        earlier = read_all(spark, marks)
+        newest = None
+        if earlier is not None:
+            newest = earlier.where(F.col("batch_id") < batch_id).select(F.max("newest")).first()[0]
+        accepted = batch
+        if newest is not None:
+            accepted = batch.where(
+                F.unix_micros(F.col("loaded_at")) >= F.unix_micros(F.lit(newest).cast("timestamp")) - F.lit(limit_micros)
+            )
+        partials = accepted.groupBy("location_name", utc_hour(F.col("loaded_at")).alias("window_start")).agg(
+            F.count(F.lit(1)).alias("rows"), F.sum("aqi").alias("aqi_sum"), F.count("aqi").alias("aqi_count")
+        )
+        write_batch_partition(partials, windows, batch_id)
+        write_batch_partition(batch.select(F.max("loaded_at").alias("newest")), marks, batch_id)
+
+    query = source.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-def read_hourly(spark: SparkSession, out_path: str) -> DataFrame:
-    """The last emitted state of every (location, hour) window."""
-    df = read_all(spark, out_path)
+def read_hourly(spark: SparkSession, out_path: str, closed_only: bool = False, late_hours: int = 24) -> DataFrame:
+    """Rows and mean index per (location, hour) over all batches' partial sums.
+
+    With ``closed_only`` only windows ending at or before the late-data limit (newest time
+    seen minus ``late_hours``) are returned: those can no longer change.
+    """
+    df = read_all(spark, posixpath.join(out_path, "windows"))
     if df is None:
         schema = "location_name string, window_start timestamp, rows bigint, aqi_mean double"
         return spark.createDataFrame([], schema)
-    last = df.groupBy("location_name", "window_start").agg(F.max_by(F.struct("rows", "aqi_mean"), "batch_id").alias("v"))
-    return last.select("location_name", "window_start", F.col("v.rows").alias("rows"), F.col("v.aqi_mean").alias("aqi_mean"))
+    out = df.groupBy("location_name", "window_start").agg(
+        F.sum("rows").alias("rows"), (F.sum("aqi_sum") / F.sum("aqi_count")).alias("aqi_mean")
+    )
+    if closed_only:
+        newest = read_all(spark, posixpath.join(out_path, "marks")).select(F.max("newest")).scalar()
+        limit = F.timestamp_micros(F.unix_micros(newest) - F.lit(late_hours * MICROS_PER_HOUR))
+        out = out.where(F.timestamp_micros(F.unix_micros("window_start") + F.lit(MICROS_PER_HOUR)) <= limit)
+    return out.select("location_name", "window_start", F.col("rows").cast("bigint").alias("rows"), "aqi_mean")

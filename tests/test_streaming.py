@@ -69,11 +69,15 @@ def test_hourly_stream_drops_late_rows(spark):
     spark.createDataFrame(rows([new]), schema).write.mode("append").parquet(src)
     out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
     hs.streaming_hourly_location_aqi(spark, hs.stream_table(spark, src, "*.parquet"), out, ckpt)
-    late = [new - dt.timedelta(hours=30), new - dt.timedelta(hours=2)]
+    late = [new - dt.timedelta(hours=30), new - dt.timedelta(hours=24, minutes=10), new - dt.timedelta(hours=23, minutes=50),
+            new - dt.timedelta(hours=2)]
     spark.createDataFrame(rows(late), schema).write.mode("append").parquet(src)
     hs.streaming_hourly_location_aqi(spark, hs.stream_table(spark, src, "*.parquet"), out, ckpt)
     got = sorted((r.window_start, r.rows) for r in hs.read_hourly(spark, out).collect())
-    assert got == [(dt.datetime(2024, 3, 10, 10), 1), (dt.datetime(2024, 3, 10, 12), 1)]
+    assert got == [(dt.datetime(2024, 3, 9, 12), 1), (dt.datetime(2024, 3, 10, 10), 1), (dt.datetime(2024, 3, 10, 12), 1)]
+    hs.streaming_hourly_location_aqi(spark, hs.stream_table(spark, src, "*.parquet"), out, ckpt)
+    assert sorted((r.window_start, r.rows) for r in hs.read_hourly(spark, out).collect()) == got
+    assert hs.read_hourly(spark, out, closed_only=True).count() == 0
 
 
 def test_chat_stream_restart_adds_nothing(spark, sf_small):
