@@ -37,10 +37,10 @@ def may_be_query(statement: Column) -> Column:
     """Cheap test run on executors: the statement starts like a query.
 
     Statements failing it (DROP, DELETE, INSERT, CREATE, ...) are rejected without parsing;
-    the rest are confirmed by Spark's SQL parser.
+    the rest, and statements opening with a comment, are decided by Spark's SQL parser.
     """
     lead = F.upper(F.regexp_extract(statement, _LEAD_WORD, 1))
-    return lead.isin(list(QUERY_LEAD_WORDS))
+    return lead.isin(list(QUERY_LEAD_WORDS)) | statement.rlike(r"^[\s(]*(--|/\*)")
 
 
 def statement_shape(statement: Column) -> Column:

@@ -51,6 +51,8 @@ def test_only_assistant_rows_and_repeats_kept(spark):
         ("SELECT 1;;", False),
         ("CREATE TABLE t AS SELECT 1", False),
         ("SELEC 1", False),
+        ("-- top rows\nSELECT 1", True),
+        ("/* note */ DROP TABLE t", False),
     ],
 )
 def test_statement_screen(spark, sql, accepted):
