@@ -89,3 +89,38 @@ def test_chat_stream_restart_adds_nothing(spark, sf_small):
     got = chat_stream.read_chat_sql(spark, out)
     expected = chat_turns(spark, sf_small).where("role = 'assistant'").select("conv_id", "turn").distinct().count()
     assert got.count() == expected
+
+
+def _drop_last_commit(checkpoint):
+    """Simulates a crash after the sink wrote its batch but before the commit was recorded."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+def test_ingest_stream_replays_lost_commit_without_duplicates(spark, sf_small):
+    root = folder()
+    landing, hist, ckpt, quar = (os.path.join(root, x) for x in ("landing", "history", "ckpt", "quarantine"))
+    write_landing(landed_files(spark, sf_small), landing)
+    ingest_stream(spark, landing, hist, ckpt, quar, max_files=2)
+    _drop_last_commit(ckpt)
+    ingest_stream(spark, landing, hist, ckpt, quar, max_files=2)
+    expected = history_rows(flatten_snapshots(parse_snapshots(landed_files(spark, sf_small))))
+    assert spark_rows(read_history(spark, hist)) == spark_rows(expected)
+
+
+def test_streaming_current_replays_lost_commit(spark, sf_small):
+    root = folder()
+    src, state, ckpt = os.path.join(root, "source"), os.path.join(root, "state"), os.path.join(root, "ckpt")
+    h = history(spark, sf_small)
+    newer = F.col("loaded_at") >= F.lit(dt.datetime(2024, 5, 1))
+    h.where(~newer).coalesce(1).write.mode("append").parquet(src)
+    hs.streaming_current_readings(spark, hs.stream_table(spark, src, "*.parquet"), state, ckpt)
+    h.where(newer).coalesce(1).write.mode("append").parquet(src)
+    hs.streaming_current_readings(spark, hs.stream_table(spark, src, "*.parquet"), state, ckpt)
+    _drop_last_commit(ckpt)
+    hs.streaming_current_readings(spark, hs.stream_table(spark, src, "*.parquet"), state, ckpt)
+    assert spark_rows(hs.read_current(spark, state)) == spark_rows(current.current_readings(h))
