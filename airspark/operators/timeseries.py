@@ -1,8 +1,9 @@
 """Per-location time series over distinct load times: changes, trailing means and outages.
 
 Each operator first reduces the history to one row per (location, load time) with a
-partial aggregate. The ordered windows that follow see at most one row per load of a
-location, so a location holding many rows per load (namesakes) does not grow its window.
+partial aggregate. Ordered work then runs per (location, time bucket): the previous load
+comes from the bucketed neighbour lookup, and trailing windows see their own bucket plus
+a copy of the bucket before it, so no task has to hold a location's whole history.
 """
 
 from __future__ import annotations
@@ -10,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airspark.functions.times import MICROS_PER_HOUR, hours_between
+from airspark.functions.neighbours import with_neighbour
+from airspark.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, hours_between
 
-
-
-def _by_location() -> Window:
-    return Window.partitionBy("location_name").orderBy("loaded_at")
+# Load times are bucketed by week for previous-load lookups.
+LOAD_BUCKET_MICROS = 7 * MICROS_PER_DAY
 
 
 def load_maxima(history: DataFrame) -> DataFrame:
@@ -23,18 +23,22 @@ def load_maxima(history: DataFrame) -> DataFrame:
     return history.groupBy("location_name", "loaded_at").agg(F.max("aqi").alias("aqi_max"))
 
 
+def _with_previous_load(loads: DataFrame, cols) -> DataFrame:
+    timed = loads.withColumn("_t", F.unix_micros(F.col("loaded_at")))
+    return with_neighbour(timed, "location_name", "_t", ["loaded_at", *cols], "previous", bucket_size=LOAD_BUCKET_MICROS)
+
+
 def aqi_change_vs_previous(history: DataFrame) -> DataFrame:
     """Each load's greatest index, the previous load's time and index, and the change."""
-    loads = load_maxima(history)
-    prev_ts = F.lag("loaded_at").over(_by_location())
-    prev_aqi = F.lag("aqi_max").over(_by_location())
-    return loads.select(
+    prev = _with_previous_load(load_maxima(history), ["aqi_max"])
+    return prev.select(
         "location_name",
         "loaded_at",
         "aqi_max",
-        prev_ts.alias("prev_ts"),
-        prev_aqi.alias("prev_aqi_max"),
-    ).withColumn("delta", F.col("aqi_max") - F.col("prev_aqi_max"))
+        F.col("prev_loaded_at").alias("prev_ts"),
+        F.col("prev_aqi_max").alias("prev_aqi_max"),
+        (F.col("aqi_max") - F.col("prev_aqi_max")).alias("delta"),
+    )
 
 
 def rolling_24h_aqi(history: DataFrame, hours: float = 24) -> DataFrame:
@@ -42,28 +46,32 @@ def rolling_24h_aqi(history: DataFrame, hours: float = 24) -> DataFrame:
 
     Per-load partial sums and counts are added over a range frame on the load time in
     microseconds, so the mean is exact over all rows in the window, repeats included.
+    Loads are bucketed by the window length; each bucket's frame also sees a copy of the
+    bucket before it, which holds every earlier load a window can reach.
     """
+    span = int(hours * MICROS_PER_HOUR)
     loads = history.groupBy("location_name", "loaded_at").agg(
         F.count(F.lit(1)).alias("n"), F.sum("aqi").alias("s"), F.count("aqi").alias("c")
-    )
-    span = int(hours * MICROS_PER_HOUR)
-    frame = (
-        Window.partitionBy("location_name").orderBy(F.unix_micros(F.col("loaded_at"))).rangeBetween(-span + 1, 0)
-    )
-    return loads.select(
+    ).withColumn("_t", F.unix_micros(F.col("loaded_at")))
+    bucket = F.floor(F.col("_t") / F.lit(span))
+    own = loads.withColumn("_bucket", bucket).withColumn("_own", F.lit(True))
+    halo = loads.withColumn("_bucket", bucket + 1).withColumn("_own", F.lit(False))
+    frame = Window.partitionBy("location_name", "_bucket").orderBy("_t").rangeBetween(-span + 1, 0)
+    return own.unionByName(halo).select(
         "location_name",
         "loaded_at",
+        "_own",
         F.sum("n").over(frame).alias("rows_in_window"),
         (F.sum("s").over(frame) / F.sum("c").over(frame)).alias("aqi_mean_24h"),
-    )
+    ).where("_own").drop("_own")
 
 
 def outage_periods(history: DataFrame, hours: float = 6) -> DataFrame:
     """Gaps longer than ``hours`` between consecutive distinct load times of a location."""
     loads = history.select("location_name", "loaded_at").distinct()
-    prev = F.lag("loaded_at").over(_by_location())
-    gaps = loads.select(
-        "location_name", prev.alias("gap_start"), F.col("loaded_at").alias("gap_end")
+    prev = _with_previous_load(loads, [])
+    gaps = prev.select(
+        "location_name", F.col("prev_loaded_at").alias("gap_start"), F.col("loaded_at").alias("gap_end")
     ).where(F.col("gap_start").isNotNull())
     gaps = gaps.withColumn("gap_hours", hours_between(F.col("gap_end"), F.col("gap_start")))
     return gaps.where(F.col("gap_hours") > F.lit(float(hours)))
