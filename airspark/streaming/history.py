@@ -42,18 +42,20 @@ def merge_newest(stored: DataFrame | None, batch: DataFrame, batch_id: int) -> D
 def streaming_current_readings(spark: SparkSession, source: DataFrame, state_path: str, checkpoint: str) -> None:
     """Keeps the newest history rows per location up to date as rows stream in.
 
-    Batch ``n`` merges its rows into version ``n - 1`` of the stored newest rows and writes
+    Batch ``n`` merges its rows into version ``n - 1`` of the stored newest rows (read
+    directly by its path; the newest earlier version when it is missing) and writes
     version ``n``; a replayed batch rewrites the same version from the same input.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = None
-        existing = read_all(spark, state_path)
-        if existing is not None:
-            earlier = existing.where(F.col("version") < batch_id)
-            top = earlier.select(F.max("version")).first()[0]
-            if top is not None:
-                previous = earlier.where(F.col("version") == top).drop("version")
+        previous = read_all(spark, posixpath.join(state_path, f"version={batch_id - 1}")) if batch_id > 0 else None
+        if previous is None:
+            existing = read_all(spark, state_path)
+            if existing is not None:
+                earlier = existing.where(F.col("version") < batch_id)
+                top = earlier.select(F.max("version")).first()[0]
+                if top is not None:
+                    previous = earlier.where(F.col("version") == top).drop("version")
         write_version(merge_newest(previous, batch, batch_id), state_path, batch_id)
 
     query = (
@@ -75,7 +77,8 @@ def streaming_hourly_location_aqi(
 
     A row counts unless its ``loaded_at`` is more than ``late_hours`` behind the greatest
     ``loaded_at`` of rows that arrived in earlier micro-batches. Each micro-batch records
-    its own greatest time in ``marks/`` and appends its accepted rows as partial sums per
+    the greatest time seen so far in ``marks/`` (read back by the next batch from its own
+    partition) and appends its accepted rows as partial sums per
     (location, UTC hour) into its own batch partition of ``windows/``; a replayed batch
     rewrites exactly those partitions. Spark's windowed watermark is not used because it
     drops late rows by window end, which would still count rows up to an hour past the
@@ -86,10 +89,14 @@ def streaming_hourly_location_aqi(
     limit_micros = late_hours * MICROS_PER_HOUR
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_all(spark, marks)
         newest = None
-        if earlier is not None:
-            newest = earlier.where(F.col("batch_id") < batch_id).select(F.max("newest")).first()[0]
+        last = read_all(spark, posixpath.join(marks, f"batch_id={batch_id - 1}")) if batch_id > 0 else None
+        if last is not None:
+            newest = last.select(F.max("newest")).first()[0]
+        else:
+            earlier = read_all(spark, marks)
+            if earlier is not None:
+                newest = earlier.where(F.col("batch_id") < batch_id).select(F.max("newest")).first()[0]
         accepted = batch
         if newest is not None:
             accepted = batch.where(
@@ -99,7 +106,8 @@ def streaming_hourly_location_aqi(
             F.count(F.lit(1)).alias("rows"), F.sum("aqi").alias("aqi_sum"), F.count("aqi").alias("aqi_count")
         )
         write_batch_partition(partials, windows, batch_id)
-        write_batch_partition(batch.select(F.max("loaded_at").alias("newest")), marks, batch_id)
+        running = F.max("loaded_at") if newest is None else F.greatest(F.max("loaded_at"), F.lit(newest).cast("timestamp"))
+        write_batch_partition(batch.select(running.alias("newest")), marks, batch_id)
 
     query = source.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
