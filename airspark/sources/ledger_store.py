@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airspark.operators.ledger import LEDGER_COLUMNS
+from airspark.sources.versioned import max_version
 
 
 class LedgerStore:
@@ -36,9 +37,7 @@ class LedgerStore:
         A store object assumes it is the only writer while it is in use.
         """
         if self._version is None:
-            df = self._all()
-            found = None if df is None else df.select(F.max("version")).first()[0]
-            self._version = -1 if found is None else int(found)
+            self._version = max_version(self._all())
         return self._version
 
     def latest(self) -> DataFrame:

@@ -8,6 +8,7 @@ replaces it, so a replayed micro-batch rewrites its own version and nothing else
 from __future__ import annotations
 
 import posixpath
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +28,19 @@ def read_all(spark: SparkSession, path: str) -> DataFrame | None:
     return df
 
 
-def latest_version(spark: SparkSession, path: str) -> int:
-    df = read_all(spark, path)
+_VERSION_DIR = re.compile(r"/version=(\d+)/")
+
+
+def max_version(df: DataFrame | None) -> int:
+    """Highest ``version=<n>`` folder among a table's files, from the file listing alone."""
     if df is None:
         return -1
-    found = df.select(F.max("version")).first()[0]
-    return -1 if found is None else int(found)
+    found = [int(m.group(1)) for f in df.inputFiles() for m in [_VERSION_DIR.search(f)] if m]
+    return max(found, default=-1)
+
+
+def latest_version(spark: SparkSession, path: str) -> int:
+    return max_version(read_all(spark, path))
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
