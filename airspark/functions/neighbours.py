@@ -52,3 +52,24 @@ def with_neighbour(
         *[F.when(has_local, F.col(f"_in_{c}")).otherwise(F.col(f"_carry.{c}")).alias(prefix + c) for c in carried],
     )
     return out
+
+
+def with_ordinal(df: DataFrame, key: str, order: str, name: str = "ordinal", bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+    """Adds ``name``: the 1-based position of each row in ``order`` within its ``key``.
+
+    Counts per (key, bucket of ``order``) are summed over earlier buckets (a window with one
+    row per bucket) and added to the row number within the bucket, so no window holds a
+    whole key. ``order`` is an integral column, unique within a key.
+    """
+    bucketed = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_size)))
+    counts = bucketed.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = counts.select(
+        key, "_bucket", (F.sum("_n").over(Window.partitionBy(key).orderBy("_bucket")) - F.col("_n")).alias("_before")
+    )
+    local = F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(order))
+    return (
+        bucketed.withColumn("_local", local)
+        .join(before, [key, "_bucket"])
+        .withColumn(name, F.col("_before") + F.col("_local"))
+        .drop("_bucket", "_local", "_before")
+    )

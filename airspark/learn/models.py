@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airspark.functions.bands import aqi_class
-from airspark.operators.timeseries import load_maxima
+from airspark.functions.neighbours import with_ordinal
+from airspark.operators.timeseries import LOAD_BUCKET_MICROS, load_maxima
 
 # Loads before this instant train the models; loads from it on are scored.
 DEFAULT_SPLIT = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
@@ -33,6 +34,14 @@ def _split_col(split: dt.datetime):
     return F.lit(split).cast("timestamp")
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once for training and scoring: a reliable checkpoint in the session's
+    checkpoint folder (shared storage, survives lost executors), else a disk-backed cache."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def station_profiles(history: DataFrame, measures=PROFILE_MEASURES) -> DataFrame:
     """Mean of each measure per location (NULLs skipped): a location's pollution profile."""
     return history.groupBy("location_name").agg(*[F.avg(m).alias(m) for m in measures])
@@ -79,27 +88,44 @@ def station_profile_clusters(history: DataFrame, k: int = 5, max_iter: int = 30,
     )
 
 
+# Loads are numbered per location and cut into blocks of this many for the lag windows;
+# it must cover the longest trailing window.
+ORDINAL_BLOCK = 256
+
+
 def load_features(history: DataFrame) -> DataFrame:
-    """Per (location, load): the load's greatest index and features from earlier loads only."""
-    loads = load_maxima(history)
-    w = Window.partitionBy("location_name").orderBy("loaded_at")
+    """Per (location, load): the load's greatest index and features from earlier loads only.
+
+    Loads are numbered per location (skew-safe bucketed counts); lags and trailing means
+    are range windows over those numbers, run per (location, block of numbers) with a
+    copy of the block before it, so no window holds a location's whole history.
+    """
+    timed = load_maxima(history).withColumn("_t", F.unix_micros(F.col("loaded_at")))
+    numbered = with_ordinal(timed, "location_name", "_t", "_k", bucket_size=LOAD_BUCKET_MICROS).drop("_t")
+    block = F.floor((F.col("_k") - 1) / F.lit(ORDINAL_BLOCK))
+    own = numbered.withColumn("_block", block).withColumn("_own", F.lit(True))
+    halo = numbered.withColumn("_block", block + 1).withColumn("_own", F.lit(False))
+    w = Window.partitionBy("location_name", "_block").orderBy("_k")
+
+    def lag(n):
+        return F.max("aqi_max").over(w.rangeBetween(-n, -n))
 
     def trailing(n):
-        return F.avg("aqi_max").over(w.rowsBetween(-n, -1))
+        return F.avg("aqi_max").over(w.rangeBetween(-n, -1))
 
-    lag1 = F.lag("aqi_max", 1).over(w)
-    return loads.select(
+    return own.unionByName(halo).select(
         "location_name",
         "loaded_at",
         "aqi_max",
-        lag1.alias("prev_aqi"),
-        F.lag("aqi_max", 2).over(w).alias("lag2"),
-        F.lag("aqi_max", 3).over(w).alias("lag3"),
+        "_own",
+        lag(1).alias("prev_aqi"),
+        lag(2).alias("lag2"),
+        lag(3).alias("lag3"),
         trailing(3).alias("mean3"),
         trailing(6).alias("mean6"),
         trailing(12).alias("mean12"),
         trailing(24).alias("mean24"),
-    )
+    ).where("_own").drop("_own")
 
 
 FORECAST_FEATURES = ("prev_aqi", "lag2", "lag3", "mean3", "mean6", "mean12", "mean24")
@@ -118,15 +144,13 @@ def aqi_next_load_forecast(history: DataFrame, split: dt.datetime = DEFAULT_SPLI
         "location_name", "loaded_at", "aqi_max",
         *[F.coalesce(F.col(c), F.col("prev_aqi")).alias(c) for c in FORECAST_FEATURES],
     ).where(F.col("prev_aqi").isNotNull() & F.col("aqi_max").isNotNull())
+    filled = _materialize(filled)
     assembler = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features")
-    train = assembler.transform(filled.where(F.col("loaded_at") < _split_col(split))).persist(StorageLevel.MEMORY_AND_DISK)
+    train = assembler.transform(filled.where(F.col("loaded_at") < _split_col(split)))
     test = assembler.transform(filled.where(F.col("loaded_at") >= _split_col(split)))
-    try:
-        if train.isEmpty():
-            raise ValueError(f"no loads with a previous index before {split:%Y-%m-%d} to train on")
-        model = LinearRegression(featuresCol="features", labelCol="aqi_max", solver="normal", regParam=0.0).fit(train)
-    finally:
-        train.unpersist()
+    if train.isEmpty():
+        raise ValueError(f"no loads with a previous index before {split:%Y-%m-%d} to train on")
+    model = LinearRegression(featuresCol="features", labelCol="aqi_max", solver="normal", regParam=0.0).fit(train)
     scored = model.transform(test)
     return scored.select(
         "location_name", "loaded_at", F.col("aqi_max").alias("actual"), F.col("prediction").alias("predicted")

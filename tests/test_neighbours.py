@@ -21,3 +21,14 @@ def test_matches_plain_lag_and_lead(spark):
     both = with_neighbour(prev, "k", "t", ["v"], "next", bucket_size=5)
     got = both.select("k", "t", F.col("prev_v").alias("p"), F.col("next_v").alias("n")).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
+
+
+def test_ordinal_matches_row_number(spark):
+    from airspark.functions.neighbours import with_ordinal
+
+    rnd = random.Random(5)
+    rows = [(k, t) for k in range(3) for t in rnd.sample(range(1000), 80)]
+    df = spark.createDataFrame(rows, "k long, t long")
+    expected = df.select("k", "t", F.row_number().over(Window.partitionBy("k").orderBy("t")).alias("n")).collect()
+    got = with_ordinal(df, "k", "t", "n", bucket_size=37).select("k", "t", "n").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
