@@ -29,3 +29,10 @@ def test_projection_pruned_at_scan(spark, sf_tiny):
 def test_null_profile_single_scan(spark, sf_tiny):
     text = plan(profile.null_profile(history(spark, sf_tiny)))
     assert text.count("FileScan") == 1
+
+
+def test_report_location_filter_reaches_both_scans(spark, sf_tiny):
+    cur = current.current_readings(history(spark, sf_tiny))
+    text = plan(current.location_report(cur, ["O'Hara", "Rivena Transport Depot"]))
+    scans = [line for line in text.splitlines() if "FileScan" in line]
+    assert len(scans) == 2 and all("location_name" in s and " IN (" in s for s in scans)
