@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from airspark.functions.bands import aqi_class
 from airspark.functions.neighbours import with_ordinal
 from airspark.operators.timeseries import LOAD_BUCKET_MICROS, load_maxima
+from airspark.session import work_folder
 
 # Loads before this instant train the models; loads from it on are scored.
 DEFAULT_SPLIT = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
@@ -34,12 +35,19 @@ def _split_col(split: dt.datetime):
     return F.lit(split).cast("timestamp")
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once for training and scoring: a reliable checkpoint in the session's
-    checkpoint folder (shared storage, survives lost executors), else a disk-backed cache."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def _materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Computes ``df`` once for training and scoring.
+
+    It is written as a Parquet table in a fresh folder under the session's checkpoint
+    folder (shared storage, survives lost executors) and read back, which cuts the lineage
+    after a single computation; without such a folder it is cached on memory and disk.
+    """
+    try:
+        path = work_folder(df.sparkSession, purpose)
+    except RuntimeError:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def station_profiles(history: DataFrame, measures=PROFILE_MEASURES) -> DataFrame:
@@ -89,29 +97,33 @@ def station_profile_clusters(history: DataFrame, k: int = 5, max_iter: int = 30,
 
 
 # Loads are numbered per location and cut into blocks of this many for the lag windows;
-# it must cover the longest trailing window.
+# each block's windows also see the last LOOKBACK loads of the block before it.
 ORDINAL_BLOCK = 256
+LOOKBACK = 24
 
 
 def load_features(history: DataFrame) -> DataFrame:
     """Per (location, load): the load's greatest index and features from earlier loads only.
 
-    Loads are numbered per location (skew-safe bucketed counts); lags and trailing means
-    are range windows over those numbers, run per (location, block of numbers) with a
-    copy of the block before it, so no window holds a location's whole history.
+    Loads are numbered per location (skew-safe bucketed counts) and cut into blocks of
+    consecutive numbers; each (location, block) window also holds a copy of the last
+    ``LOOKBACK`` loads of the block before it, so its numbers are contiguous and ``lag``
+    and row frames up to ``LOOKBACK`` loads back see exactly the earlier loads, while no
+    window holds a location's whole history.
     """
     timed = load_maxima(history).withColumn("_t", F.unix_micros(F.col("loaded_at")))
     numbered = with_ordinal(timed, "location_name", "_t", "_k", bucket_size=LOAD_BUCKET_MICROS).drop("_t")
     block = F.floor((F.col("_k") - 1) / F.lit(ORDINAL_BLOCK))
     own = numbered.withColumn("_block", block).withColumn("_own", F.lit(True))
-    halo = numbered.withColumn("_block", block + 1).withColumn("_own", F.lit(False))
+    tail = F.pmod(F.col("_k") - 1, F.lit(ORDINAL_BLOCK)) >= F.lit(ORDINAL_BLOCK - LOOKBACK)
+    halo = numbered.where(tail).withColumn("_block", block + 1).withColumn("_own", F.lit(False))
     w = Window.partitionBy("location_name", "_block").orderBy("_k")
 
     def lag(n):
-        return F.max("aqi_max").over(w.rangeBetween(-n, -n))
+        return F.lag("aqi_max", n).over(w)
 
     def trailing(n):
-        return F.avg("aqi_max").over(w.rangeBetween(-n, -1))
+        return F.avg("aqi_max").over(w.rowsBetween(-n, -1))
 
     return own.unionByName(halo).select(
         "location_name",
@@ -144,7 +156,7 @@ def aqi_next_load_forecast(history: DataFrame, split: dt.datetime = DEFAULT_SPLI
         "location_name", "loaded_at", "aqi_max",
         *[F.coalesce(F.col(c), F.col("prev_aqi")).alias(c) for c in FORECAST_FEATURES],
     ).where(F.col("prev_aqi").isNotNull() & F.col("aqi_max").isNotNull())
-    filled = _materialize(filled)
+    filled = _materialize(filled, "forecast-features")
     assembler = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features")
     train = assembler.transform(filled.where(F.col("loaded_at") < _split_col(split)))
     test = assembler.transform(filled.where(F.col("loaded_at") >= _split_col(split)))
