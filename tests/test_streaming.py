@@ -124,3 +124,18 @@ def test_streaming_current_replays_lost_commit(spark, sf_small):
     _drop_last_commit(ckpt)
     hs.streaming_current_readings(spark, hs.stream_table(spark, src, "*.parquet"), state, ckpt)
     assert spark_rows(hs.read_current(spark, state)) == spark_rows(current.current_readings(h))
+
+
+def test_hourly_closed_windows(spark):
+    root = folder()
+    src, out, ckpt = os.path.join(root, "src"), os.path.join(root, "out"), os.path.join(root, "ckpt")
+
+    def rows(ts_list):
+        return [tuple({"location_name": "B", "loaded_at": ts, "aqi": 4.0}.get(c) for c in HISTORY_COLUMNS) for ts in ts_list]
+
+    new = dt.datetime(2024, 4, 2, 12, 30)
+    old = new - dt.timedelta(hours=26)
+    spark.createDataFrame(rows([old, new]), hs.HISTORY_SCHEMA).write.mode("append").parquet(src)
+    hs.streaming_hourly_location_aqi(spark, hs.stream_table(spark, src, "*.parquet"), out, ckpt)
+    closed = [(r.window_start, r.rows, r.aqi_mean) for r in hs.read_hourly(spark, out, closed_only=True).collect()]
+    assert closed == [(dt.datetime(2024, 4, 1, 10), 1, 4.0)]
