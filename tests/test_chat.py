@@ -105,3 +105,14 @@ def test_chat_answers_keep_errors_and_empty_results(spark):
         (2, None, False),
     ]
     assert spark.catalog.tableExists("answer_probe")
+
+
+def test_table_usage_skips_cte_names_and_rejected_blocks(spark):
+    replies = [
+        "```sql\nWITH d AS (SELECT * FROM aqi_record)\nSELECT * FROM d JOIN current_aqi_data c ON d.Location = c.Location\n```",
+        "```sql\nSELECT * FROM aqi_record\n```\n```sql\nSELECT 1 FROM aqi_record\n```",
+        "```sql\nDELETE FROM raw_aqi_data\n```",
+    ]
+    screened = chat.sql_statement_screen(spark, turns(spark, replies))
+    got = {r.table_name: (r.blocks, r.replies) for r in chat.query_table_usage(screened).collect()}
+    assert got == {"aqi_record": (3, 2), "current_aqi_data": (1, 1)}
