@@ -116,3 +116,23 @@ def test_table_usage_skips_cte_names_and_rejected_blocks(spark):
     screened = chat.sql_statement_screen(spark, turns(spark, replies))
     got = {r.table_name: (r.blocks, r.replies) for r in chat.query_table_usage(screened).collect()}
     assert got == {"aqi_record": (3, 2), "current_aqi_data": (1, 1)}
+
+
+def test_conversation_stats(spark):
+    t0 = dt.datetime(2024, 2, 1, 9)
+    rows = [
+        (7, 0, "system", "You answer with SQL.", t0),
+        (7, 1, "user", "worst places?", t0 + dt.timedelta(minutes=1)),
+        (7, 1, "user", "worst places?", t0 + dt.timedelta(minutes=1)),
+        (7, 2, "assistant", "```sql\nSELECT 1\n```\n```sql\nDROP TABLE x\n```", t0 + dt.timedelta(minutes=2)),
+        (7, 3, "user", "and now?", t0 + dt.timedelta(minutes=3)),
+        (7, 4, "assistant", "no query", t0 + dt.timedelta(minutes=4)),
+        (8, 0, "user", "hi", t0),
+    ]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, content string, sent_at timestamp")
+    got = {r.conv_id: r for r in chat.conversation_sql_stats(df, chat.sql_statement_screen(spark, df)).collect()}
+    a = got[7]
+    assert (a.turns, a.user_turns, a.assistant_turns, a.replies_with_sql, a.accepted_blocks) == (5, 2, 2, 1, 1)
+    assert (a.first_at, a.last_at) == (t0, t0 + dt.timedelta(minutes=4))
+    b = got[8]
+    assert (b.turns, b.user_turns, b.assistant_turns, b.replies_with_sql, b.accepted_blocks) == (1, 1, 0, 0, 0)
