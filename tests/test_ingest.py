@@ -81,3 +81,19 @@ def test_land_and_page_to_history_rerun(spark, sf_small):
     assert page_to_history(spark, st, pages, files, seed).count() == 0
     reports = spark.read.parquet(os.path.join(st.reports, "pages_without_payload"))
     assert reports.count() >= 1
+
+
+def test_land_numbers_by_fetch_time_then_page(spark):
+    import json
+
+    snap = json.dumps({"stateData": [{"locationName": "A", "airComponents": [{"sensorName": "aqi", "sensorData": 1}]}]})
+    html = "<script>var singlelocations = " + snap + ";</script>"
+    t1, t2 = dt.datetime(2024, 3, 1, 8), dt.datetime(2024, 3, 1, 9)
+    pages = spark.createDataFrame(
+        [(30, "u30", html, t2), (20, "u20", html, t1), (10, "u10", html, t2), (40, "u40", "<p>none</p>", t1)],
+        "page_id long, url string, html string, fetched_at timestamp")
+    seed = spark.createDataFrame([("9", "w", "t", "old.json", True), ("10", "w", "t", "older.json", True)],
+                                 "entry_key string, action_type string, time_stamp string, file_name string, is_read boolean")
+    got = land_snapshots(spark, store(), pages, seed).orderBy(F.col("entry_key").cast("int")).collect()
+    assert [(r.page_id, r.entry_key, r.is_read) for r in got] == [(20, "11", False), (10, "12", False), (30, "13", False)]
+    assert len({r.file_name for r in got}) == 3 and not any(r.file_name[0] in "_." for r in got)
