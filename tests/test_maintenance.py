@@ -44,3 +44,23 @@ def test_upsert_by_file_replaces_only_matching_loads(spark, sf_small):
     assert out.count() > 0
     untouched = h.join(out.select("loaded_at").distinct(), "loaded_at", "left_semi")
     assert untouched.count() <= h.count()
+
+
+def test_upsert_by_file_exact(spark):
+    import datetime as dt
+    import json
+
+    from airspark.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
+
+    t1, t2 = dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 1, 11)
+
+    def row(name, ts, aqi):
+        return tuple({"location_name": name, "loaded_at": ts, "aqi": aqi}.get(c) for c in HISTORY_COLUMNS)
+
+    hist = spark.createDataFrame([row("A", t1, 1.0), row("B", t1, 2.0), row("A", t2, 3.0)], HISTORY_SCHEMA)
+    body = json.dumps({"snapshot_ts": "2024-01-01T10:00:00Z",
+                       "stateData": [{"locationName": "A", "airComponents": [{"sensorName": "aqi", "sensorData": 9}]}]})
+    files = spark.createDataFrame([("2024-01-0110:00:00_.json", dt.datetime(2024, 1, 2), 1, body)],
+                                  "file_name string, modified_at timestamp, size_bytes bigint, body string")
+    got = sorted((r.location_name, r.loaded_at, r.aqi) for r in maintenance.upsert_by_file(hist, files).collect())
+    assert got == [("A", t1, 9.0), ("A", t2, 3.0)]
