@@ -97,3 +97,16 @@ def test_land_numbers_by_fetch_time_then_page(spark):
     got = land_snapshots(spark, store(), pages, seed).orderBy(F.col("entry_key").cast("int")).collect()
     assert [(r.page_id, r.entry_key, r.is_read) for r in got] == [(20, "11", False), (10, "12", False), (30, "13", False)]
     assert len({r.file_name for r in got}) == 3 and not any(r.file_name[0] in "_." for r in got)
+
+
+def test_consistency_and_mark_read(spark):
+    schema = "entry_key string, action_type string, time_stamp string, file_name string, is_read boolean"
+    ledger = spark.createDataFrame(
+        [("1", "w", "t", "a.json", True), ("2", "w", "t", "a.json", False), ("3", "w", "t", "gone.json", False),
+         ("4", "w", "t", "b.json", False)], schema)
+    files = spark.createDataFrame([("a.json",), ("b.json",), ("new.json",)], "file_name string")
+    got = sorted(tuple(r) for r in ledger_ops.ledger_consistency(ledger, files).collect())
+    assert got == [("missing_file", "gone.json", "3"), ("registered_twice", "a.json", "1"),
+                   ("registered_twice", "a.json", "2"), ("unregistered", "new.json", None)]
+    marked = {r.entry_key: r.is_read for r in ledger_ops.mark_read(ledger, files).collect()}
+    assert marked == {"1": True, "2": True, "3": False, "4": True}
