@@ -80,3 +80,20 @@ def test_file_name_round_trip(spark):
     assert got[names[2]].name_again == "2024-01-0111:00:00.500000_.json"
     assert got["notes.txt"].fetch_ts is None and got["notes.txt"].name_again is None
     assert got[names[0]].fetch_ts == dt.datetime(2024, 1, 1, 10, 15, 30, 123456)
+
+
+def test_duplicates_and_late_files(spark):
+    same = json.dumps({"snapshot_ts": "2024-01-01T10:00:00Z", "stateData": []})
+    t = dt.datetime(2024, 1, 1, 10, 30)
+    rows = [
+        ("c.json", t, same),
+        ("b.json", t, same),
+        ("a.json", t + dt.timedelta(hours=1), same),
+        ("2024-01-0100:00:00.25_.json", dt.datetime(2024, 1, 1, 3), '{"stateData": []}'),
+        ("2024-01-0100:00:00_.json", dt.datetime(2024, 1, 1, 0, 30), '{"cut'),
+    ]
+    df = spark.createDataFrame(rows, "file_name string, modified_at timestamp, body string")
+    dup = sorted(tuple(r) for r in snapshots.duplicate_landed_content(df).collect())
+    assert dup == [("a.json", "b.json", 3), ("b.json", "b.json", 3), ("c.json", "b.json", 3)]
+    late = {r.file_name: r.delay_seconds for r in snapshots.late_landed_files(snapshots.parse_snapshots(df), 1).collect()}
+    assert late == {"a.json": 5400.0, "2024-01-0100:00:00.25_.json": 10799.75}
