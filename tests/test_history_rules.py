@@ -97,3 +97,19 @@ def test_utc_buckets_ignore_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got.date == dt.date(2024, 1, 1)
     assert df.select(F.col("loaded_at")).count() == 1
+
+
+def test_namesakes_and_stale(spark):
+    df = hist(spark, [
+        {"location_name": "A", "loaded_at": T10, "search_type": "state", "location_id": "9"},
+        {"location_name": "A", "loaded_at": T10, "search_type": "state", "location_id": "10"},
+        {"location_name": "A", "loaded_at": T10, "search_type": "state", "location_id": None},
+        {"location_name": "A", "loaded_at": T10, "search_type": None, "location_id": "1"},
+        {"location_name": "A", "loaded_at": T10, "search_type": None, "location_id": "2"},
+        {"location_name": "A", "loaded_at": T11, "search_type": "state", "location_id": "9"},
+        {"location_name": "B", "loaded_at": T10 - dt.timedelta(days=2), "search_type": "state", "location_id": "9"},
+    ])
+    got = sorted((r.search_type or "", r.ids, r.id_list) for r in stats.namesake_groups(df).collect())
+    assert got == [("", 2, ["1", "2"]), ("state", 2, ["10", "9"])]
+    stale = [(r.location_name, r.hours_silent) for r in current.stale_locations(df, 24).collect()]
+    assert stale == [("B", 49.0)]
