@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airspark.llm import html, merkle, mixing, packing, rules, secrets, simhash, urls
+from airspark.llm import html, merkle, mixing, packing, quality, rules, secrets, simhash, toxicity, urls
+from airspark.llm.common import stored
 from airspark.sources.tables import read_table
 
 #: Weights that sources take in turn, in the order of their names.
@@ -22,6 +23,28 @@ URL_RULES = [
 ]
 
 
+#: Toxicity score from which a document is called toxic.
+TOXIC_SCORE = 0.7
+#: Columns that name a document's site, and the part of the site it is in.
+SITE_LEVELS = ["source", "lang"]
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, from a model that the held-out third of the labels had no part in."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = toxicity.score(docs, toxicity.train(docs, read_table(spark, data_dir, "labels")))
+    return scores.select("doc_id", toxicity.in_held_out_fold(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is good, by its text and its site, and whether that suffices to keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.train(docs, read_table(spark, data_dir, "labels"))
+    judged = stored(quality.with_evidence(docs, model, "evidence").select("doc_id", *SITE_LEVELS, "evidence"), "evidence")
+    judged = quality.with_quality(judged, SITE_LEVELS, "evidence", "quality")
+    return judged.select("doc_id", *SITE_LEVELS, "quality", (F.col("quality") >= quality.THRESHOLD).alias("kept"))
+
+
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return rules.judge_documents(read_table(spark, data_dir, "documents")).drop("clean_text")

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from airspark.llm.common import WORD
 
 SYMBOLS = "#*$%&|<>"
-#: Words of site notices and licences; a line of at most ``NOTICE_WORDS`` words with one of them is boilerplate.
+#: What site notices, licences and menus say; a line of at most ``NOTICE_CHARS`` characters with one of them is boilerplate.
 NOTICES = (
     r"(?i)all rights reserved|licensed under|released under|copyright|©|cookie|privacy policy|terms of (?:use|service)|lorem ipsum"
     r"|enable javascript|sign up|log ?in|subscribe|newsletter|read more|click here"
 )
-NOTICE_WORDS = 25
+NOTICE_CHARS = 160
 MIN_WORDS = 50
 WINDOW = 3
 
@@ -52,22 +52,17 @@ def repeated_words(words: Column) -> Column:
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line reads like text: not a notice, a row of links or table cells, shouting, or one phrase over and over."""
-    stripped = F.trim(line)
-    words = F.split(stripped, r"[\x20\x09-\x0D]+")
+    """Whether a line reads like text.
 
-    def judge(words: Column) -> Column:
-        n = F.size(words)
-        symbols = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
-        marks = F.length(line) - F.length(F.translate(line, "!?", ""))
-        notice = (n <= NOTICE_WORDS) & F.regexp_like(line, F.lit(NOTICES))
-        navigation = (symbols * 5 > n) & (symbols > 1)
-        shouting = (n >= 5) & (marks > n)
-        monotone = (n >= 20) & (F.size(F.array_distinct(words)) * 3 < n)
-        unended = (n >= 5) & (n < 12) & ~F.regexp_like(stripped, F.lit(r"[\p{P}\p{S}]$"))
-        return ~(notice | navigation | shouting | monotone | unended)
-
-    return bind(words, judge)
+    Fails for boilerplate, for rows of menu entries or table cells and other lines with a symbol or exclamation mark
+    every few words, and for short lines of several words that no punctuation ends.
+    """
+    length = F.length(line)
+    marks = F.regexp_count(line, F.lit(r"[#*$%&|<>!?]"))
+    boilerplate = (length <= NOTICE_CHARS) & F.regexp_like(line, F.lit(NOTICES))
+    navigation = (marks > 3) & (marks * 25 > length)
+    unended = length.between(20, 80) & F.regexp_like(F.right(F.rtrim(line), F.lit(1)), F.lit(r"[\p{L}\p{N}]")) & F.contains(line, F.lit(" "))
+    return ~(boilerplate | navigation | unended)
 
 
 def judge_documents(
@@ -76,27 +71,27 @@ def judge_documents(
     """Counts and verdict for every document, and its text without the lines that fail.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words (BIGINT), base_failed,
-    kept, kept_share (of the words' characters) and clean_text. A document is kept if it passes the base
+    kept, kept_share (of the lines' characters) and clean_text. A document is kept if it passes the base
     rules and its passing lines hold ``least_kept`` of it. Words are runs without ASCII white space. Null and empty texts
     have no words and fail; repeated rows come back as often as they occur.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), text.alias("text"))
     has_word = lambda line: F.regexp_like(line, F.lit(WORD))
-    chars = lambda text: F.length(F.translate(text, " \t\n\x0b\f\r", ""))
     lines = F.filter(F.split("text", "\n"), has_word)
     split = rows.withColumns({"lines": lines, "words": F.regexp_extract_all("text", F.lit(WORD), F.lit(0))})
     counted = split.select(
         "doc_id",
         F.size("words").alias("n_words"),
-        chars(F.col("text")).alias("word_chars"),
-        (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).alias("n_symbols"),
+        F.length(F.array_join("words", "")).alias("word_chars"),
+        F.regexp_count("text", F.lit(f"[{SYMBOLS}]")).alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"),
+        F.length(F.array_join("lines", "")).alias("chars"),
         F.array_join(F.filter("lines", line_passes), "\n").alias("clean_text"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    share = F.when(F.col("word_chars") > 0, chars(F.col("clean_text")) / F.col("word_chars")).otherwise(0.0)
+    share = F.when(F.col("chars") > 0, F.least(F.lit(1.0), F.length("clean_text") / F.col("chars"))).otherwise(0.0)
     judged = counted.withColumns({"base_failed": failed, "kept_share": share})
     numbers = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select(
