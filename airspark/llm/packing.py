@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import posixpath
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,23 +22,6 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 ID = np.dtype("<u4")
 SEQUENCE_BITS = 33
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, open boolean"
-_SPACED = re.compile(r"\s \s")
-
-
-class _Pieces(dict):
-    """Ids of words with the space before them, kept between texts; emptied when ``limit`` are held."""
-
-    def __init__(self, encode, limit: int = 400_000):
-        super().__init__()
-        self.encode, self.limit = encode, limit
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        ids = np.array(self.encode(" " + word), ID).tobytes()
-        if len(word) < 64:
-            self[word] = ids
-        return ids
 
 
 @lru_cache(maxsize=1)
@@ -50,17 +32,8 @@ def token_encoder(tokenizer_dir: str):
     """
     with open(posixpath.join(tokenizer_dir, VOCABULARY), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encode = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    pieces = _Pieces(encode)
-
-    def ids(text: str) -> bytes:
-        # No piece of the pattern goes on over a space, unless white space stands on both its sides.
-        if _SPACED.search(text):
-            return np.array(encode(text), ID).tobytes()
-        first, *rest = text.split(" ")
-        return np.array(encode(first), ID).tobytes() + b"".join(map(pieces.__getitem__, rest))
-
-    return ids
+    encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: encoding.encode_to_numpy(text, disallowed_special=()).astype(ID).tobytes()
 
 
 class _Windows:
