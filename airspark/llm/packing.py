@@ -33,7 +33,7 @@ def token_encoder(tokenizer_dir: str):
     with open(posixpath.join(tokenizer_dir, VOCABULARY), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_to_numpy(text, disallowed_special=()).astype(ID).tobytes()
+    return lambda text: np.array(encoding.encode_ordinary(text), ID).tobytes()
 
 
 class _Windows:
