@@ -13,7 +13,7 @@ BLOCK_FENCE = r"(?s)```sql\n(.*?)\n```"
 # First word of a statement, after any opening parentheses.
 _LEAD_WORD = r"^[\s(]*([A-Za-z]+)"
 # Statements that can only be queries start with one of these words (or a parenthesis).
-QUERY_LEAD_WORDS = ("SELECT", "WITH", "VALUES", "FROM", "TABLE")
+QUERY_LEAD_WORDS = ("SELECT", "WITH", "VALUES", "FROM")
 
 
 def greedy_sql(text: Column) -> Column:
@@ -44,14 +44,16 @@ def may_be_query(statement: Column) -> Column:
 
 
 def statement_shape(statement: Column) -> Column:
-    """The statement with each simple single-quoted literal emptied, for parse checks.
+    """The statement with literals emptied and white space reduced, for parse checks.
 
-    Whether a statement parses does not depend on the text inside its string literals.
+    Whether a statement parses depends neither on the text inside its string literals nor on
+    which numbers it has or how it is spaced.
     Masking is exact only when every single quote delimits a literal, so statements with
     backslashes, backticks, double quotes or comments keep their full text.
     """
     plain = ~statement.rlike(r"[\\`\"]|--|/\*")
-    return F.when(plain, F.regexp_replace(statement, r"'[^']*'", "''")).otherwise(statement)
+    shape = F.regexp_replace(F.regexp_replace(statement, r"'[^']*'", "''"), r"\b[0-9]+\b", "0")
+    return F.when(plain, F.regexp_replace(shape, r"\s+", " ")).otherwise(statement)
 
 
 def table_references(statement: Column) -> Column:

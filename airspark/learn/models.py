@@ -63,13 +63,14 @@ def station_profile_clusters(history: DataFrame, k: int = 5, max_iter: int = 30,
     has no values at all) before scaling. Returns each location's
     cluster, its distance to the cluster centre in scaled units, and its profile.
     """
-    profiles = station_profiles(history)
+    profiles = _materialize(station_profiles(history), "profiles")
     cols = list(PROFILE_MEASURES)
     filled = [f"{c}_filled" for c in cols]
     profiles = profiles.select(
         "*",
         *[F.coalesce(F.col(c), profiles.select(F.avg(c)).scalar(), F.lit(0.0)).alias(f) for c, f in zip(cols, filled)],
     )
+    profiles = _materialize(profiles, "filled-profiles")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=filled, outputCol="raw"),

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +22,12 @@ from airspark.functions.sqltext import (
 )
 from airspark.functions.neighbours import with_neighbour
 from airspark.functions.times import seconds_between
+from airspark.session import work_folder
 
 PARSE_THREADS = 8
+# Verdicts and errors go to storage in parts of this many.
+PART_ROWS = 5000
+_TABLE_STATEMENT = re.compile(r"(?:\s|\(|--[^\n]*\n|/\*.*?\*/)*table\b", re.IGNORECASE | re.DOTALL)
 
 
 def assistant_replies(turns: DataFrame) -> DataFrame:
@@ -43,14 +50,31 @@ def wrap_statement(statement: str) -> str:
     return "SELECT * FROM (\n" + statement + "\n)"
 
 
+def _analyze_query(spark: SparkSession, statement: str) -> DataFrame:
+    """The statement's rows, lazily; a ParseException unless it is one query.
+
+    It has to parse both as a subquery and as a common table expression: brackets that close the one
+    early, and bare table names, do not fit the other. ``TABLE name`` is no query here.
+    """
+    if _TABLE_STATEMENT.match(statement):
+        raise ParseException("a TABLE statement is not a query")
+    try:
+        spark.sql("WITH q AS (\n" + statement + "\n) SELECT 1")
+    except ParseException:
+        raise
+    except AnalysisException:
+        pass  # it parses; what it names is checked below
+    return spark.sql(wrap_statement(statement))
+
+
 def parses_as_query(spark: SparkSession, statement: str) -> bool:
     """True when Spark's parser reads the statement as one query.
 
-    Wrapped as a subquery, DDL, DML and multiple statements fail to parse; a query that
-    parses but names unknown tables or columns is still a query. Nothing is executed.
+    DDL, DML and multiple statements fail to parse; a query that parses but names unknown
+    tables or columns is still a query. Nothing is executed.
     """
     try:
-        spark.sql(wrap_statement(statement))
+        _analyze_query(spark, statement)
     except ParseException:
         return False
     except AnalysisException:
@@ -58,6 +82,15 @@ def parses_as_query(spark: SparkSession, statement: str) -> bool:
     return True
 
 
+def _store_rows(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType, path: str) -> DataFrame:
+    """Writes rows as they come, a bounded part at a time, and returns them as a table."""
+    rows = iter(rows)
+    spark.createDataFrame([], schema).write.parquet(path)
+    while part := list(islice(rows, PART_ROWS)):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def screen_statements(spark: SparkSession, blocks: DataFrame) -> DataFrame:
     """Adds ``accepted`` to SQL blocks: true for a single read-only query.
 
@@ -75,10 +108,14 @@ def screen_statements(spark: SparkSession, blocks: DataFrame) -> DataFrame:
     def verdict(row):
         return (row["_key"], parses_as_query(spark, row["_stmt"]))
 
+    def verdicts(pool):
+        shapes = candidates.toLocalIterator(prefetchPartitions=True)
+        while part := list(islice(shapes, PART_ROWS)):
+            yield from pool.map(verdict, part)
+
+    schema = T.StructType([T.StructField("_key", T.StringType()), T.StructField("_ok", T.BooleanType())])
     with ThreadPoolExecutor(PARSE_THREADS) as pool:
-        verdicts = list(pool.map(verdict, candidates.toLocalIterator(prefetchPartitions=True)))
-    schema = T.StructType([T.StructField("_key", T.StringType(), False), T.StructField("_ok", T.BooleanType(), False)])
-    table = spark.createDataFrame(verdicts, schema)
+        table = _store_rows(spark, verdicts(pool), schema, work_folder(spark, "verdicts"))
     joined = staged.join(table, "_key", "left")
     return joined.select(*blocks.columns, F.coalesce(F.col("_ok"), F.lit(False)).alias("accepted"))
 
@@ -167,7 +204,7 @@ def run_query(spark: SparkSession, sql: str, limit: int | None = None) -> DataFr
     if statement.endswith(";"):
         statement = statement[:-1].strip()
     try:
-        df = spark.sql(wrap_statement(statement))
+        df = _analyze_query(spark, statement)
     except ParseException as err:
         raise ValueError(f"not a single read-only query: {err}") from err
     return df.limit(limit) if limit is not None else df
@@ -178,7 +215,7 @@ def answer_rows(spark: SparkSession, key: str, statement: str) -> tuple[DataFram
     try:
         df = spark.sql(wrap_statement(statement))
     except AnalysisException as err:
-        return None, str(err).splitlines()[0]
+        return None, str(err)
     cols = [F.col("`" + c.replace("`", "``") + "`") for c in df.columns]
     return df.select(F.to_json(F.struct(*cols)).alias("answer"), F.lit(key).alias("_key")), None
 
@@ -242,7 +279,7 @@ def _append_answers(batch: list, out_path: str) -> list[tuple[str, str]]:
             try:
                 frame.write.mode("append").parquet(out_path)
             except Exception as err:
-                failed.append((key, str(err).splitlines()[0][:500]))
+                failed.append((key, str(err)))
         return failed
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airspark.functions.jsontext import starts_with_object
 from airspark.functions.numbering import number_rows
 from airspark.functions.times import snapshot_name, utc_wall_clock
-from airspark.schema import CORRUPT, JSON_OPTIONS, SNAPSHOT_SCHEMA
+from airspark.schema import JSON_OPTIONS, SNAPSHOT_SCHEMA
 
 # Text that precedes the snapshot object in a page's script.
 DEFAULT_MARKER = "var singlelocations = "
@@ -23,11 +24,14 @@ def extract_snapshots(pages: DataFrame, marker: str = DEFAULT_MARKER) -> DataFra
     ``ok`` false and ``error`` set.
     """
     pos = F.instr(F.col("html"), marker)
-    payload = F.when(pos > 0, F.regexp_replace(F.substring(F.col("html"), pos + len(marker), 1 << 30), "\n", ""))
-    parsed = pages.select("page_id", "url", "fetched_at", F.from_json(payload, SNAPSHOT_SCHEMA, JSON_OPTIONS).alias("snapshot"))
-    ok = F.col("snapshot").isNotNull() & F.col(f"snapshot.{CORRUPT}").isNull()
-    error = F.when(F.col("snapshot").isNull(), F.lit("no payload marker")).when(~ok, F.lit("payload is not valid JSON"))
-    return parsed.select("page_id", "url", "fetched_at", ok.alias("ok"), error.alias("error"), "snapshot")
+    payload = F.when(pos > 0, F.regexp_replace(F.substring(F.col("html"), pos + len(marker), F.length("html")), "\n", ""))
+    parsed = pages.select(
+        "page_id", "url", "fetched_at",
+        F.from_json(payload, SNAPSHOT_SCHEMA, JSON_OPTIONS).alias("snapshot"),
+        starts_with_object(payload).alias("ok"),
+    )
+    error = F.when(F.col("snapshot").isNull(), F.lit("no payload marker")).when(~F.col("ok"), F.lit("payload is not valid JSON"))
+    return parsed.select("page_id", "url", "fetched_at", "ok", error.alias("error"), "snapshot")
 
 
 def iso_micros(ts, session_zone: str):
@@ -64,7 +68,7 @@ def new_ledger_entries(records: DataFrame, ledger: DataFrame, start, session_zon
 
     Keys run consecutively from ``start`` in order of fetch time, then page id.
     """
-    unknown = records.join(ledger.select("file_name"), "file_name", "left_anti")
+    unknown = records.select("page_id", "fetched_at", "file_name").join(ledger.select("file_name"), "file_name", "left_anti")
     numbered = number_rows(unknown, [F.col("fetched_at"), F.col("page_id")], start, "seq")
     return numbered.select(
         "page_id",

@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airspark.functions.jsontext import is_object
 from airspark.functions.readings import is_bad_value, sensor_sums, tagged_entries
 from airspark.functions.times import file_name_time, parse_utc, seconds_between, snapshot_name
 from airspark.schema import (
     ATTRIBUTE_COLUMNS,
     ATTRIBUTES,
-    CORRUPT,
     HISTORY_COLUMNS,
     JSON_OPTIONS,
     SENSORS,
@@ -29,13 +29,12 @@ from airspark.schema import (
 def parse_snapshots(files: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``snapshot`` (declared schema) and ``valid_json`` to each landed file.
 
-    Bodies that are not one JSON object (cut short, not an object) are kept with
-    ``valid_json`` false, so callers can report or quarantine them.
+    Bodies that are not one JSON object (cut short, followed by text, not an object) are
+    kept with ``valid_json`` false, so callers can report or quarantine them. A field of an
+    unexpected type is NULL and leaves the rest of its file as it is.
     """
     snap = F.from_json(F.col(body), SNAPSHOT_SCHEMA, JSON_OPTIONS)
-    return files.withColumn("snapshot", snap).withColumn(
-        "valid_json", F.col("snapshot").isNotNull() & F.col(f"snapshot.{CORRUPT}").isNull()
-    )
+    return files.withColumn("snapshot", snap).withColumn("valid_json", is_object(F.col(body)))
 
 
 def fetch_time(snapshot_ts: str = "snapshot.snapshot_ts", file_name: str = "file_name"):

@@ -53,8 +53,9 @@ def ensure_database(spark: SparkSession, name: str, location: str) -> None:
 
 
 def register_history_table(spark: SparkSession, database: str, path: str, name: str = HISTORY_VIEW) -> None:
-    """Registers a Parquet history folder or file as an external table of ``database``."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet LOCATION '{path}'")
+    """Registers a Parquet history folder or file as an external table of ``database``, in place of an earlier one."""
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")  # an external table's files stay
+    spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{path}'")
 
 
 def setup_database(spark: SparkSession, data_dir: str, database: str = "air_quality") -> DataFrame:
@@ -68,10 +69,10 @@ def setup_database(spark: SparkSession, data_dir: str, database: str = "air_qual
 
 
 def drop_history_table(spark: SparkSession, data_dir: str, database: str = "air_quality_rebuild") -> DataFrame:
-    """Copies the history into a managed table, drops it for a rebuild, and lists what the database still holds."""
+    """Registers the history as an external table, drops that for a rebuild (its files stay), and lists what the database still holds."""
     location = posixpath.join(work_folder(spark, "rebuild"), f"{database}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
-    history(spark, data_dir).write.mode("overwrite").saveAsTable(f"`{database}`.`{HISTORY_VIEW}`")
+    register_history_table(spark, database, table_path(data_dir, "aqi_history"))
     before = spark.table(f"`{database}`.`{HISTORY_VIEW}`").count()
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{HISTORY_VIEW}`")
     rows = [(HISTORY_VIEW, before, not spark.catalog.tableExists(HISTORY_VIEW, database))]

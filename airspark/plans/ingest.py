@@ -57,8 +57,8 @@ def ingest_pending_files(
     The history is partitioned by ``load_date`` (UTC date of ``loaded_at``) and
     ``ingest_run``. Files already in the history (from a run that stopped before saving
     the ledger) are looked up only in the partitions of the pending files' load dates: the
-    distinct dates (bounded by the days the backlog spans) become a partition filter, so a
-    run reads a few days of one column rather than the whole table.
+    distinct dates (bounded by the days the backlog spans) and the partition of files without
+    a date become a partition filter, so a run reads a few days of one column rather than the whole table.
     """
     ledgers = LedgerStore(spark, store.ledger)
     if ledger_seed is not None:
@@ -81,11 +81,11 @@ def ingest_pending_files(
         if existing is not None:
             dates = [r[0] for r in parsed.where(F.col("load_date").isNotNull()).select("load_date").distinct().collect()]
             loaded = (
-                existing.where(F.col("load_date").isin(dates))
-                .select(F.col("source_file").alias("file_name"), "load_date")
+                existing.where(F.col("load_date").isin(dates) | F.col("load_date").isNull())
+                .select(F.col("source_file").alias("file_name"))
                 .distinct()
             )
-            to_load = parsed.join(loaded, ["file_name", "load_date"], "left_anti")
+            to_load = parsed.join(loaded, "file_name", "left_anti")
         to_load.where(~F.col("valid_json")).select("file_name", "body", F.lit(run).alias("ingest_run")).write.mode(
             "append"
         ).parquet(posixpath.join(store.quarantine, "files"))
@@ -140,7 +140,7 @@ def page_to_history(spark: SparkSession, store: Store, pages: DataFrame, files:
     """
     land_snapshots(spark, store, pages, ledger_seed)
     ours = read_landing(spark, store.landing).withColumn(
-        "page_id", F.regexp_extract(F.col("file_name"), r"^page-([0-9]+)-", 1).try_cast("bigint")
+        "page_id", F.regexp_extract(F.col("file_name"), r"^page-(-?[0-9]+)-", 1).try_cast("bigint")
     )
     theirs = files.select("file_name", "modified_at", "size_bytes", "body").withColumn(
         "page_id", F.lit(None).cast("bigint")

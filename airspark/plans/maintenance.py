@@ -36,17 +36,23 @@ def history_partition_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrites the history partitioned by UTC date, so date filters prune whole folders."""
     out = posixpath.join(work_folder(spark, "by-date"), "aqi_history")
     laid_out = stats.with_utc_date(history(spark, data_dir))
-    return rewrite_table(spark, laid_out, out, ("date",)).select(*HISTORY_COLUMNS, "date")
+    # Rows of a date meet in a few tasks, which write its files; a large date is still split.
+    written = rewrite_table(spark, laid_out.hint("rebalance", "date"), out, ("date",)).select(*HISTORY_COLUMNS, "date")
+    before, after = laid_out.count(), written.count()
+    if before != after:
+        raise RuntimeError(f"the rewritten history has {after} rows instead of {before}")
+    return written
 
 
 def upsert_by_file(hist: DataFrame, files: DataFrame) -> DataFrame:
     """History with the loads of re-landed files replaced by those files' new flattening.
 
     A load is identified by its time: rows whose ``loaded_at`` equals a file's fetch time
-    are that file's earlier rows. All other rows are untouched.
+    are that file's earlier rows, also if it yields none now. All other rows are untouched.
     """
-    fresh = snapshots.flatten_snapshots(snapshots.parse_snapshots(files)).select(*HISTORY_COLUMNS)
-    replaced = fresh.select("loaded_at").distinct()
+    parsed = snapshots.parse_snapshots(files)
+    fresh = snapshots.flatten_snapshots(parsed).select(*HISTORY_COLUMNS)
+    replaced = parsed.where("valid_json").select(snapshots.fetch_time().alias("loaded_at")).distinct()
     kept = hist.select(*HISTORY_COLUMNS).join(replaced, "loaded_at", "left_anti").select(*HISTORY_COLUMNS)
     return kept.unionByName(fresh)
 

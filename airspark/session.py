@@ -32,13 +32,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Jobs that write tables, landing files or streaming checkpoints put them below it, so
-    a lost executor's work survives on shared storage. Without that setting the session's
-    warehouse folder, where managed tables live, is used instead.
+    a lost executor's work survives on shared storage. A local session without that setting
+    uses its warehouse folder, where managed tables live; on a cluster the setting is needed.
     """
     found = spark.sparkContext.getCheckpointDir()
     if found:
         return found
-    for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"):
+    local = spark.sparkContext.master.split("[")[0] == "local"
+    for key in ("spark.checkpoint.dir", *["spark.sql.warehouse.dir"] * local):
         configured = spark.conf.get(key, None)
         if configured:
             return configured

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airspark.schema import CORRUPT, JSON_OPTIONS, SNAPSHOT_SCHEMA
+from airspark.functions.jsontext import is_object
+from airspark.schema import JSON_OPTIONS, SNAPSHOT_SCHEMA
 
 # Reader options for local folders whose file names contain ':' (fetch times): the raw local
 # file system accepts such names where the checksummed default rejects them.
@@ -64,7 +65,7 @@ def read_snapshot_files(spark: SparkSession, path: str, local_colon_names: bool
         F.col("value").alias("body"),
         parsed.alias("snapshot"),
         F.monotonically_increasing_id().alias("document"),
-    ).withColumn("valid_json", F.col("snapshot").isNotNull() & F.col(f"snapshot.{CORRUPT}").isNull())
+    ).withColumn("valid_json", is_object(F.col("body")))
 
 
 def read_ledger_json(spark: SparkSession, path: str) -> DataFrame:

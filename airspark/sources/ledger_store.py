@@ -1,20 +1,18 @@
 """A versioned ledger table: every change writes a complete new version.
 
 Versions live in ``version=<n>`` partitions of one Parquet folder. A version is visible
-only once its write job has committed, so a reader always sees a whole ledger, and a
-run that stops before saving its version leaves the previous one in force.
+only once it is whole and marked so, and a run that stops before that leaves the previous one
+in force and nothing in the way of the next save.
 """
 
 from __future__ import annotations
 
 import posixpath
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airspark.operators.ledger import LEDGER_COLUMNS
-from airspark.sources.versioned import max_version
+from airspark.sources.versioned import latest_version, write_version
 
 
 class LedgerStore:
@@ -23,21 +21,13 @@ class LedgerStore:
         self.path = path
         self._version: int | None = None
 
-    def _all(self) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.path)
-            df.schema
-        except AnalysisException:
-            return None
-        return df
-
     def current_version(self) -> int:
         """The newest version number (-1 when empty), read once per store object.
 
         A store object assumes it is the only writer while it is in use.
         """
         if self._version is None:
-            self._version = max_version(self._all())
+            self._version = latest_version(self.spark, self.path)
         return self._version
 
     def latest(self) -> DataFrame:
@@ -45,12 +35,12 @@ class LedgerStore:
         version = self.current_version()
         if version < 0:
             raise FileNotFoundError(f"no ledger at {self.path}")
-        return self._all().where(F.col("version") == version).select(*LEDGER_COLUMNS)
+        return self.spark.read.parquet(posixpath.join(self.path, f"version={version}")).select(*LEDGER_COLUMNS)
 
     def save(self, ledger: DataFrame) -> int:
         """Writes ``ledger`` as the next version and returns its number."""
         version = self.current_version() + 1
-        ledger.select(*LEDGER_COLUMNS).write.mode("errorifexists").parquet(posixpath.join(self.path, f"version={version}"))
+        write_version(ledger.select(*LEDGER_COLUMNS), self.path, version)
         self._version = version
         return version
 

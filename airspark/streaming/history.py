@@ -13,12 +13,13 @@ from airspark.schema import HISTORY_SCHEMA
 from airspark.sources.versioned import read_all, read_latest, write_batch_partition, write_version
 
 
-def stream_table(spark: SparkSession, folder: str, file_glob: str, schema=HISTORY_SCHEMA, max_files: int | None = None) -> DataFrame:
-    """Parquet files of ``folder`` matching ``file_glob`` as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+def stream_table(spark: SparkSession, folder: str, name: str, schema=HISTORY_SCHEMA, max_files: int | None = None) -> DataFrame:
+    """The table ``name`` of ``folder``, one Parquet file or a folder of them, as a stream."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    # A pattern that only this name matches: a stream takes a single file only through a pattern.
+    return reader.parquet(posixpath.join(folder, f"{name[:-1]}[{name[-1]}]"))
 
 
 NEWEST_COLUMNS = ("location_name", "aqi", "pm25", "pm10", "h", "t", "loaded_at")
