@@ -45,7 +45,8 @@ def apportion(parties: DataFrame, group: str, party: str, weight: str, seats: st
     share = F.when(total > 0, F.col(weight) / total).otherwise(0.0)
     sure = F.floor(share * F.greatest(F.lit(0.0), F.col(seats) - count / 2) + 0.5 - 1e-9)
     based = parties.withColumns({"sure": sure, "tries": F.ceil(share * count) + 1})
-    dealt = based.withColumns({"left": F.col(seats) - F.sum("sure").over(whole), "seat": F.explode(F.expr("sequence(1L, tries)"))})
+    # In steps of their own: sums over the group have to come before its rows are multiplied.
+    dealt = based.withColumn("left", F.col(seats) - F.sum("sure").over(whole)).withColumn("seat", F.explode(F.expr("sequence(1L, tries)")))
     quotient = F.col(weight) / (2 * (F.col("sure") + F.col("seat")) - 1)
     place = F.row_number().over(whole.orderBy(quotient.desc(), party, "seat"))
     won = dealt.withColumn("won", (F.col(weight) > 0) & (place <= F.col("left")))

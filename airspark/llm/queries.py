@@ -89,5 +89,6 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict of ``URL_RULES`` for every page."""
-    table = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    rows = F.array(*(F.struct(*(F.lit(x).alias(n) for n, x in zip(("host", "path", "verdict"), rule, strict=True))) for rule in URL_RULES))
+    table = spark.range(1).select(F.inline(rows))
     return urls.judge_urls(read_table(spark, data_dir, "pages"), table)
