@@ -47,8 +47,8 @@ def daily_record(history: DataFrame, sort: bool = True) -> DataFrame:
     return rows.orderBy(F.desc("Date")) if sort else rows
 
 
-DAILY_RECORD_SQL = """
-SELECT DISTINCT CAST(timezone('UTC', loaded_at) AS DATE) AS Date, location_name AS Location,
+_RECORD_SQL = """
+SELECT DISTINCT {day} AS Date, location_name AS Location,
        coalesce(h, 0) AS Humidity, coalesce(t, 0) AS Temperature, coalesce(aqi, 0) AS AQI_US,
        CASE WHEN coalesce(aqi, 0) BETWEEN 0 AND 50 THEN 'Good'
             WHEN coalesce(aqi, 0) BETWEEN 51 AND 100 THEN 'Moderate'
@@ -60,3 +60,6 @@ SELECT DISTINCT CAST(timezone('UTC', loaded_at) AS DATE) AS Date, location_name
 FROM aqi_history
 ORDER BY Date DESC
 """
+DAILY_RECORD_SQL = _RECORD_SQL.format(day="CAST(timezone('UTC', loaded_at) AS DATE)")
+#: The same for a view in Spark's catalog.
+RECORD_VIEW_SQL = _RECORD_SQL.format(day="date_from_unix_date(CAST(floor(unix_seconds(loaded_at) / 86400) AS INT))")

@@ -7,8 +7,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airspark.operators.current import current_readings
-from airspark.operators.record import daily_record
+from airspark.operators.current import CURRENT_READINGS_SQL, current_readings
+from airspark.operators.record import RECORD_VIEW_SQL, daily_record
 from airspark.session import work_folder
 from airspark.sources.tables import history, table_path
 
@@ -56,13 +56,33 @@ def register_history_table(spark: SparkSession, database: str, path: str, name:
     """Registers a Parquet history folder or file as an external table of ``database``, in place of an earlier one."""
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")  # an external table's files stay
     spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{path}'")
+    refresh_history_table(spark, database, name)
+
+
+def refresh_history_table(spark: SparkSession, database: str, name: str = HISTORY_VIEW) -> None:
+    """Makes files and partitions visible that loads have added since the table was registered."""
+    table = f"`{database}`.`{name}`"
+    if any(column.isPartition for column in spark.catalog.listColumns(table)):
+        spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+
+
+def create_views(spark: SparkSession, database: str) -> None:
+    """Creates or replaces the current and record views over the database's history table.
+
+    They are kept in the catalog, so other sessions find them, and always show the table's present rows.
+    """
+    for name, sql in ((CURRENT_VIEW, CURRENT_READINGS_SQL), (RECORD_VIEW, RECORD_VIEW_SQL)):
+        source = f"WITH aqi_history AS (SELECT * FROM `{database}`.`{HISTORY_VIEW}`)"
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {source} SELECT * FROM ({sql})")
 
 
 def setup_database(spark: SparkSession, data_dir: str, database: str = "air_quality") -> DataFrame:
-    """Creates the analytics database in the work folder, registers the history, and lists its tables with row counts."""
+    """Creates the analytics database in the work folder with the history and its views; returns the history's row count."""
     location = posixpath.join(work_folder(spark, "database"), f"{database}.db")
     ensure_database(spark, database, location)
     register_history_table(spark, database, table_path(data_dir, "aqi_history"))
+    create_views(spark, database)
     return spark.table(f"`{database}`.`{HISTORY_VIEW}`").select(
         F.lit(database).alias("database"), F.lit(HISTORY_VIEW).alias("table_name"), F.count(F.lit(1)).alias("rows")
     )

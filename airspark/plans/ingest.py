@@ -21,7 +21,7 @@ from airspark.operators import snapshots
 from airspark.functions.times import utc_date
 from airspark.schema import HISTORY_COLUMNS
 from airspark.session import work_folder
-from airspark.sources.landing import read_landing, write_landing
+from airspark.sources.landing import list_files, read_landing, write_landing
 from airspark.sources.ledger_store import LedgerStore
 from airspark.sources.tables import ingest_ledger, landed_files, web_pages
 from airspark.sources.versioned import read_all
@@ -120,7 +120,7 @@ def land_snapshots(spark: SparkSession, store: Store, pages: DataFrame, ledger_s
     )
     records = page_ops.landing_records(extracted, zone).cache()
     try:
-        landed = read_landing(spark, store.landing).select("file_name")
+        landed = list_files(spark, store.landing).select("file_name")
         write_landing(records.join(landed, "file_name", "left_anti"), store.landing)
         entries = page_ops.new_ledger_entries(records, ledger, ledger_ops.next_key(ledger), zone)
         entries_path = posixpath.join(store.reports, "new_entries", f"run={uuid.uuid4().hex}")

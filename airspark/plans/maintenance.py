@@ -11,8 +11,9 @@ from airspark.functions.times import utc_date
 from airspark.operators import snapshots, stats
 from airspark.operators.record import RECORD_COLUMNS, record_rows
 from airspark.schema import HISTORY_COLUMNS
+from airspark.plans.catalog import HISTORY_VIEW, register_history_table
 from airspark.session import work_folder
-from airspark.sources.tables import history, landed_files
+from airspark.sources.tables import history, landed_files, table_path
 from airspark.sources.versioned import latest_version, read_all, read_latest, write_version
 from airspark.streaming.history import merge_newest, read_current
 
@@ -26,10 +27,24 @@ def rewrite_table(spark: SparkSession, df: DataFrame, path: str, partition_by: t
     return spark.read.parquet(path)
 
 
-def dedupe_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replaces the history with its distinct rows, written as a new table in the work folder."""
-    out = posixpath.join(work_folder(spark, "dedupe"), "aqi_history")
-    return rewrite_table(spark, stats.distinct_history(history(spark, data_dir)), out).select(*HISTORY_COLUMNS)
+def keep_distinct(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Replaces the rows of a catalog table of history by its distinct ones; returns the table.
+
+    They are written to ``path``, a new folder, and the table is then pointed there in one step, so
+    readers find either all old rows or all new ones. The old files stay where they are.
+    """
+    rewrite_table(spark, stats.distinct_history(spark.table(table)), path)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select(*HISTORY_COLUMNS)
+
+
+def dedupe_history(spark: SparkSession, data_dir: str, database: str = "air_quality_distinct") -> DataFrame:
+    """Registers the history as a table and replaces that by its distinct rows."""
+    work = work_folder(spark, "dedupe")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{posixpath.join(work, database)}.db'")
+    register_history_table(spark, database, table_path(data_dir, "aqi_history"))
+    return keep_distinct(spark, f"`{database}`.`{HISTORY_VIEW}`", posixpath.join(work, "aqi_history"))
 
 
 def history_partition_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

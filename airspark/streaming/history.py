@@ -84,51 +84,54 @@ def streaming_hourly_location_aqi(
     rewrites exactly those partitions. Spark's windowed watermark is not used because it
     drops late rows by window end, which would still count rows up to an hour past the
     limit. Late rows never reach a window, so a window whose end is behind the limit is
-    final.
+    final: the batch that moves the limit past its end writes it, once, to ``final/``.
     """
-    marks, windows = posixpath.join(out_path, "marks"), posixpath.join(out_path, "windows")
+    marks, windows, final = (posixpath.join(out_path, name) for name in ("marks", "windows", "final"))
     limit_micros = late_hours * MICROS_PER_HOUR
 
     def store(batch: DataFrame, batch_id: int) -> None:
         newest = None
         last = read_all(spark, posixpath.join(marks, f"batch_id={batch_id - 1}")) if batch_id > 0 else None
         if last is not None:
-            newest = last.select(F.max("newest")).first()[0]
+            newest = last.select(F.unix_micros(F.max("newest"))).first()[0]
         else:
             earlier = read_all(spark, marks)
             if earlier is not None:
-                newest = earlier.where(F.col("batch_id") < batch_id).select(F.max("newest")).first()[0]
+                newest = earlier.where(F.col("batch_id") < batch_id).select(F.unix_micros(F.max("newest"))).first()[0]
         accepted = batch
         if newest is not None:
-            accepted = batch.where(
-                F.unix_micros(F.col("loaded_at")) >= F.unix_micros(F.lit(newest).cast("timestamp")) - F.lit(limit_micros)
-            )
+            accepted = batch.where(F.unix_micros("loaded_at") >= newest - limit_micros)
         partials = accepted.groupBy("location_name", utc_hour(F.col("loaded_at")).alias("window_start")).agg(
             F.count(F.lit(1)).alias("rows"), F.sum("aqi").alias("aqi_sum"), F.count("aqi").alias("aqi_count")
         )
         write_batch_partition(partials, windows, batch_id)
-        running = F.max("loaded_at") if newest is None else F.greatest(F.max("loaded_at"), F.lit(newest).cast("timestamp"))
+        running = F.max("loaded_at") if newest is None else F.greatest(F.max("loaded_at"), F.timestamp_micros(F.lit(newest)))
         write_batch_partition(batch.select(running.alias("newest")), marks, batch_id)
+        now = spark.read.parquet(posixpath.join(marks, f"batch_id={batch_id}")).select(F.unix_micros(F.max("newest"))).first()[0]
+        sums = read_all(spark, windows)
+        if now is not None and sums is not None:
+            ended = F.col("window_start") <= F.timestamp_micros(F.lit(now - limit_micros - MICROS_PER_HOUR))
+            if newest is not None:
+                ended &= F.col("window_start") > F.timestamp_micros(F.lit(newest - limit_micros - MICROS_PER_HOUR))
+            write_batch_partition(_hourly(sums.where(ended)), final, batch_id)
 
     query = source.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-def read_hourly(spark: SparkSession, out_path: str, closed_only: bool = False, late_hours: int = 24) -> DataFrame:
-    """Rows and mean index per (location, hour) over all batches' partial sums.
+def _hourly(sums: DataFrame) -> DataFrame:
+    """Rows and mean index per (location, hour) from partial sums."""
+    return sums.groupBy("location_name", "window_start").agg(
+        F.sum("rows").cast("bigint").alias("rows"), (F.sum("aqi_sum") / F.sum("aqi_count")).alias("aqi_mean")
+    )
+
 
-    With ``closed_only`` only windows ending at or before the late-data limit (newest time
-    seen minus ``late_hours``) are returned: those can no longer change.
+def read_hourly(spark: SparkSession, out_path: str, closed_only: bool = False) -> DataFrame:
+    """Rows and mean index per (location, hour) over all batches so far.
+
+    With ``closed_only`` only the final windows are returned, as the stream wrote them.
     """
-    df = read_all(spark, posixpath.join(out_path, "windows"))
+    df = read_all(spark, posixpath.join(out_path, "final" if closed_only else "windows"))
     if df is None:
-        schema = "location_name string, window_start timestamp, rows bigint, aqi_mean double"
-        return spark.createDataFrame([], schema)
-    out = df.groupBy("location_name", "window_start").agg(
-        F.sum("rows").alias("rows"), (F.sum("aqi_sum") / F.sum("aqi_count")).alias("aqi_mean")
-    )
-    if closed_only:
-        newest = read_all(spark, posixpath.join(out_path, "marks")).select(F.max("newest")).scalar()
-        limit = F.timestamp_micros(F.unix_micros(newest) - F.lit(late_hours * MICROS_PER_HOUR))
-        out = out.where(F.timestamp_micros(F.unix_micros("window_start") + F.lit(MICROS_PER_HOUR)) <= limit)
-    return out.select("location_name", "window_start", F.col("rows").cast("bigint").alias("rows"), "aqi_mean")
+        return spark.createDataFrame([], "location_name string, window_start timestamp, rows bigint, aqi_mean double")
+    return df.drop("batch_id") if closed_only else _hourly(df)

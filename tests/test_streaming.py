@@ -139,3 +139,18 @@ def test_hourly_closed_windows(spark):
     hs.streaming_hourly_location_aqi(spark, hs.stream_table(spark, src, "*.parquet"), out, ckpt)
     closed = [(r.window_start, r.rows, r.aqi_mean) for r in hs.read_hourly(spark, out, closed_only=True).collect()]
     assert closed == [(dt.datetime(2024, 4, 1, 10), 1, 4.0)]
+
+
+def test_each_final_window_is_written_once(spark):
+    root = folder()
+    src, out, ckpt = os.path.join(root, "src"), os.path.join(root, "out"), os.path.join(root, "ckpt")
+    start = dt.datetime(2024, 5, 1, 0, 30)
+    for hours in ([0, 1], [20, 26], [3, 27], [60]):  # hour 3 of the third batch comes in just in time
+        times = [start + dt.timedelta(hours=h) for h in hours]
+        rows = [tuple({"location_name": "C", "loaded_at": t, "aqi": 2.0}.get(c) for c in HISTORY_COLUMNS) for t in times]
+        spark.createDataFrame(rows, hs.HISTORY_SCHEMA).write.mode("append").parquet(src)
+        hs.streaming_hourly_location_aqi(spark, hs.stream_table(spark, src, "*.parquet"), out, ckpt)
+    _drop_last_commit(ckpt)
+    hs.streaming_hourly_location_aqi(spark, hs.stream_table(spark, src, "*.parquet"), out, ckpt)
+    final = sorted((r.window_start.day * 24 + r.window_start.hour - 24, r.rows) for r in hs.read_hourly(spark, out, closed_only=True).collect())
+    assert final == [(h, 1) for h in (0, 1, 3, 20, 26, 27)]
