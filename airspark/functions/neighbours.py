@@ -73,3 +73,19 @@ def with_ordinal(df: DataFrame, key: str, order: str, name: str = "ordinal", buc
         .withColumn(name, F.col("_before") + F.col("_local"))
         .drop("_bucket", "_local", "_before")
     )
+
+
+def with_latest(df: DataFrame, key: str, order: str, value: str, name: str, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+    """Adds ``name``: the non-null ``value`` with the greatest ``order`` not above the row's own in its ``key``.
+
+    It comes from the row's own (key, bucket of ``order``) or, if that has none yet, from the nearest earlier
+    bucket with one, so no window holds a whole key. ``order`` is an integral column; at each of its values
+    at most one row of a key has a ``value``.
+    """
+    bucketed = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_size)))
+    inner = Window.partitionBy(key, "_bucket").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    local = bucketed.withColumn("_local", F.last(value, ignorenulls=True).over(inner))
+    edge = bucketed.groupBy(key, "_bucket").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_edge"))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = edge.select(key, "_bucket", F.last("_edge", ignorenulls=True).over(earlier).alias("_carry"))
+    return local.join(carry, [key, "_bucket"]).select(*df.columns, F.coalesce("_local", "_carry").alias(name))

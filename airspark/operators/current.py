@@ -99,7 +99,7 @@ def stale_locations(history: DataFrame, hours: float = 24) -> DataFrame:
     return silent.where(F.col("hours_silent") > F.lit(float(hours)))
 
 
-_LEVEL_SQL = """CASE WHEN {v} BETWEEN 0 AND 50 THEN 'Good'
+LEVEL_SQL = """CASE WHEN {v} BETWEEN 0 AND 50 THEN 'Good'
             WHEN {v} BETWEEN 51 AND 100 THEN 'Moderate'
             WHEN {v} BETWEEN 101 AND 150 THEN 'Unhealthy'
             WHEN {v} BETWEEN 151 AND 200 THEN 'Unhealthy for Strong People' || chr(9)
@@ -111,7 +111,7 @@ m AS (SELECT location_name, max(loaded_at) AS mts FROM v GROUP BY location_name)
 c AS (SELECT v.location_name AS Location, coalesce(aqi, 0) AS AQI_US, coalesce(pm25, 0) AS PM2_5,
              coalesce(pm10, 0) AS PM10, coalesce(h, 0) AS Humidity, coalesce(t, 0) AS Temperature
       FROM v JOIN m ON v.location_name = m.location_name AND v.loaded_at = m.mts)
-SELECT *, {_LEVEL_SQL.format(v='AQI_US')} AS AQI_Level FROM c
+SELECT *, {LEVEL_SQL.format(v='AQI_US')} AS AQI_Level FROM c
 """
 
 CURRENT_BAND_COUNTS_SQL = f"""

@@ -70,6 +70,33 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.select(F.count(F.lit(1)).alias("row_count"))
 
 
+def suspect_readings(history: DataFrame, times: float = 10, sensors: Sequence[str] = tuple(c for c in SENSOR_COLUMNS if c != "wd")) -> DataFrame:
+    """Sensor values that differ from their location's median by more than ``times`` the median difference.
+
+    The wind direction is an angle and has no median. Equal values are counted in each task first, so a
+    location's medians are taken over its distinct values, of which a sensor's precision allows only so many.
+    """
+    readings = history.select("location_name", F.explode(F.array(*(F.struct(F.lit(c).alias("sensor"), F.col(c).alias("value")) for c in sensors))).alias("r"))
+    counts = readings.select("location_name", "r.*").where("value IS NOT NULL").groupBy("location_name", "sensor", "value").agg(F.count(F.lit(1)).alias("n"))
+    usual = counts.groupBy("location_name", "sensor").agg(F.percentile("value", F.lit(0.5), F.col("n")).alias("usual"))
+    differences = counts.join(usual, ["location_name", "sensor"]).withColumn("off", F.abs(F.col("value") - F.col("usual")))
+    spread = differences.groupBy("location_name", "sensor", "usual").agg(F.percentile("off", F.lit(0.5), F.col("n")).alias("spread"))
+    # One row a location, so the history is joined as it is and not once for each sensor.
+    limits = spread.where("spread > 0").groupBy("location_name").agg(
+        F.map_from_entries(F.collect_list(F.struct("sensor", F.struct("usual", "spread")))).alias("limits")
+    )
+
+    def checked(sensor: str):
+        limit = F.col("limits")[sensor]
+        off = F.abs(F.col(sensor) - limit["usual"]) > F.lit(float(times)) * limit["spread"]
+        return F.when(off, F.struct(F.lit(sensor).alias("sensor"), F.col(sensor).alias("value"), limit["usual"].alias("usual"), limit["spread"].alias("spread")))
+
+    found = F.explode(F.array_compact(F.array(*map(checked, sensors)))).alias("found")
+    return history.join(limits, "location_name").select("location_name", "location_id", "loaded_at", found).select(
+        "location_name", "location_id", "loaded_at", "found.*"
+    )
+
+
 SENSOR_AVERAGES_SQL = """
 SELECT location_name, avg(aqi_in) AS av_aqiin, avg(aqi) AS avg_aqi, avg(co) AS avg_co, avg(dew) AS avg_dew,
        avg(h) AS avg_h, avg(no2) AS avg_no2, avg(o3) AS avg_o3, avg(p) AS avg_p, avg(pm10) AS avg_pm10,
@@ -105,3 +132,13 @@ SELECT location_name, sensor, rows, non_null, non_null / rows AS coverage FROM u
 """
 
 HISTORY_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM aqi_history"
+
+SUSPECT_READINGS_SQL = f"""
+WITH v AS (UNPIVOT (SELECT location_name, location_id, loaded_at, {", ".join(c for c in SENSOR_COLUMNS if c != "wd")} FROM aqi_history)
+           ON COLUMNS(* EXCLUDE (location_name, location_id, loaded_at)) INTO NAME sensor VALUE value),
+u AS (SELECT location_name, sensor, median(value) AS usual FROM v GROUP BY ALL),
+s AS (SELECT location_name, sensor, any_value(usual) AS usual, median(abs(value - usual)) AS spread
+      FROM v JOIN u USING (location_name, sensor) GROUP BY ALL)
+SELECT location_name, location_id, loaded_at, sensor, value, usual, spread
+FROM v JOIN s USING (location_name, sensor) WHERE spread > 0 AND abs(value - usual) > 10 * spread
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airspark.functions.neighbours import with_neighbour
+from airspark.functions.neighbours import with_latest, with_neighbour
 from airspark.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, hours_between
 
 # Load times are bucketed by week for previous-load lookups.
@@ -77,6 +77,35 @@ def outage_periods(history: DataFrame, hours: float = 6) -> DataFrame:
     return gaps.where(F.col("gap_hours") > F.lit(float(hours)))
 
 
+def pollution_episodes(history: DataFrame, limit: float = 200) -> DataFrame:
+    """Unbroken runs of loads whose greatest index is above ``limit``, per location.
+
+    Loads without an index neither extend nor end a run. All loads of one run have the same
+    latest clean load before them, which therefore names it; a run goes on if that is the
+    location's last clean load.
+    """
+    loads = load_maxima(history).where(F.col("aqi_max").isNotNull()).withColumns(
+        {"_t": F.unix_micros(F.col("loaded_at")), "_clean": F.when(F.col("aqi_max") <= F.lit(float(limit)), F.col("loaded_at"))}
+    )
+    named = with_latest(loads, "location_name", "_t", "_clean", "_after", LOAD_BUCKET_MICROS)
+    runs = named.where(F.col("_clean").isNull()).groupBy("location_name", "_after").agg(
+        F.min("loaded_at").alias("start_ts"),
+        F.max("loaded_at").alias("end_ts"),
+        F.count(F.lit(1)).alias("loads"),
+        F.max(F.struct("aqi_max", (-F.col("_t")).alias("_t"), "loaded_at")).alias("_peak"),
+    )
+    last_clean = loads.groupBy("location_name").agg(F.max("_clean").alias("_last_clean"))
+    return runs.join(last_clean, "location_name").select(
+        "location_name",
+        "start_ts",
+        "end_ts",
+        "loads",
+        F.col("_peak.aqi_max").alias("peak_aqi"),
+        F.col("_peak.loaded_at").alias("peak_ts"),
+        F.col("_after").eqNullSafe(F.col("_last_clean")).alias("ongoing"),
+    )
+
+
 AQI_CHANGE_VS_PREVIOUS_SQL = """
 WITH l AS (SELECT location_name, loaded_at, max(aqi) AS aqi_max FROM aqi_history GROUP BY ALL),
 p AS (SELECT *, lag(loaded_at) OVER w AS prev_ts, lag(aqi_max) OVER w AS prev_aqi_max FROM l
@@ -99,3 +128,13 @@ g AS (SELECT location_name, lag(loaded_at) OVER (PARTITION BY location_name ORDE
 SELECT location_name, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 3600000000.0 AS gap_hours
 FROM g WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 3600000000.0 > 6
 """
+
+POLLUTION_EPISODES_SQL = """
+WITH l AS (SELECT location_name, loaded_at, max(aqi) AS a FROM aqi_history GROUP BY ALL HAVING max(aqi) IS NOT NULL),
+n AS (SELECT *, row_number() OVER w AS i, max(loaded_at) OVER (PARTITION BY location_name) AS newest,
+             count(*) FILTER (a <= 200) OVER w AS run
+      FROM l WINDOW w AS (PARTITION BY location_name ORDER BY loaded_at))
+SELECT location_name, min(loaded_at) AS start_ts, max(loaded_at) AS end_ts, count(*) AS loads, max(a) AS peak_aqi,
+       arg_max(loaded_at, (a, -i)) AS peak_ts, max(loaded_at) = max(newest) AS ongoing
+FROM n WHERE a > 200 GROUP BY location_name, run
+"""

@@ -97,3 +97,25 @@ def drop_history_table(spark: SparkSession, data_dir: str, database: str = "air_
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{HISTORY_VIEW}`")
     rows = [(HISTORY_VIEW, before, not spark.catalog.tableExists(HISTORY_VIEW, database))]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, dropped boolean")
+
+
+def table_details(spark: SparkSession, database: str, name: str = HISTORY_VIEW) -> DataFrame:
+    """One row on how a table is stored: where, in which format, since when, and whether dropping it deletes its data."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{name}` AS JSON").toDF("details")
+    fields = "schema_name string, table_name string, type string, provider string, location string, created_time string"
+    return described.select(F.from_json("details", fields).alias("d")).select(
+        F.col("d.schema_name").alias("database_name"),
+        "d.table_name",
+        F.when(F.col("d.type") == "MANAGED", "managed").otherwise("external").alias("table_type"),
+        F.lower("d.provider").alias("format"),
+        "d.location",
+        F.to_timestamp("d.created_time").alias("created_at"),
+    )
+
+
+def history_table_details(spark: SparkSession, data_dir: str, database: str = "air_quality_details") -> DataFrame:
+    """Registers the history as an external table and tells how it is stored."""
+    location = posixpath.join(work_folder(spark, "details"), f"{database}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    register_history_table(spark, database, table_path(data_dir, "aqi_history"))
+    return table_details(spark, database)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airspark.operators import approx, current, profile, record, stats, timeseries
-from airspark.sources.tables import history
+from airspark.operators import approx, current, names, profile, questions, record, stats, timeseries
+from airspark.sources.tables import chat_turns, history
 
 # Example parameters the report jobs use when run without arguments.
 EXAMPLE_LOCATION = "Rivena Transport Depot"
@@ -146,3 +146,15 @@ def approx_aqi_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_locations(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     return approx.approx_heavy_locations(history(spark, data_dir), share)
+
+
+def pollution_episodes(spark: SparkSession, data_dir: str, limit: float = 200) -> DataFrame:
+    return timeseries.pollution_episodes(history(spark, data_dir), limit)
+
+
+def suspect_readings(spark: SparkSession, data_dir: str, times: float = 10) -> DataFrame:
+    return profile.suspect_readings(history(spark, data_dir), times)
+
+
+def readings_at_question(spark: SparkSession, data_dir: str) -> DataFrame:
+    return questions.readings_at_question(chat_turns(spark, data_dir), names.unify_location_names(history(spark, data_dir)))

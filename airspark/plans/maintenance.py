@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airspark.functions.times import utc_date
-from airspark.operators import snapshots, stats
+from airspark.operators import names, snapshots, stats
 from airspark.operators.record import RECORD_COLUMNS, record_rows
 from airspark.schema import HISTORY_COLUMNS
 from airspark.plans.catalog import HISTORY_VIEW, register_history_table
@@ -39,6 +39,29 @@ def keep_distinct(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.table(table).select(*HISTORY_COLUMNS)
 
 
+def unify_names(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Gives each location of a catalog table of history one spelling; returns the table.
+
+    Like ``keep_distinct`` it writes to ``path``, a new folder, and then points the table there. The
+    column ``stored_name``, which keeps the old names, is added first if the table lacks it.
+    """
+    renamed = names.unify_location_names(spark.table(table))
+    rewrite_table(spark, renamed, path)
+    if names.STORED_NAME not in spark.table(table).columns:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({names.STORED_NAME} STRING)")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select(*HISTORY_COLUMNS, names.STORED_NAME)
+
+
+def unify_location_names(spark: SparkSession, data_dir: str, database: str = "air_quality_names") -> DataFrame:
+    """Registers the history as a table and replaces that by rows with one spelling for each location."""
+    work = work_folder(spark, "names")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{posixpath.join(work, database)}.db'")
+    register_history_table(spark, database, table_path(data_dir, "aqi_history"))
+    return unify_names(spark, f"`{database}`.`{HISTORY_VIEW}`", posixpath.join(work, "aqi_history"))
+
+
 def dedupe_history(spark: SparkSession, data_dir: str, database: str = "air_quality_distinct") -> DataFrame:
     """Registers the history as a table and replaces that by its distinct rows."""
     work = work_folder(spark, "dedupe")

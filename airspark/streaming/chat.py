@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,12 +44,12 @@ def streaming_chat_sql(spark: SparkSession, source: DataFrame, out_path: str, ch
 
 
 def read_chat_sql(spark: SparkSession, out_path: str) -> DataFrame:
-    """One row per reply key: the first arrival wins, then the earliest ``sent_at``, then the text.
+    """One row per reply key: that with the earliest ``sent_at``, then the least text.
 
-    A resent reply therefore adds nothing, whatever batch it arrives in.
+    A resent reply therefore adds nothing, and neither order nor batches of arrival matter.
     """
     df = read_all(spark, out_path)
     if df is None:
         return spark.createDataFrame([], "conv_id bigint, turn bigint, sql string")
-    first = F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy("batch_id", "sent_at", "content"))
-    return df.withColumn("_n", first).where(F.col("_n") == 1).select("conv_id", "turn", "sql")
+    first = df.groupBy("conv_id", "turn").agg(F.min(F.struct("sent_at", "content", "sql")).alias("first"))
+    return first.select("conv_id", "turn", "first.sql")

@@ -2,8 +2,10 @@
 
 import os
 
+import pytest
+
 from airspark.operators import chat, current, record, stats
-from airspark.plans import catalog, history as history_jobs, maintenance
+from airspark.plans import answers, catalog, history as history_jobs, maintenance
 from airspark.plans.ingest import Store, page_to_history
 from airspark.session import work_folder
 from airspark.sources.tables import history, ingest_ledger, landed_files, web_pages
@@ -24,6 +26,30 @@ def test_pages_to_answer(spark, sf_small):
     assert spark_rows(other.table(catalog.RECORD_VIEW)) == spark_rows(record.daily_record(added))
 
 
+def test_rerun_from_pages_gives_the_same_answer(spark, sf_small):
+    store = Store(work_folder(spark, "test-answers"))
+    inputs = f"{sf_small}/aqi_history.parquet", web_pages(spark, sf_small), landed_files(spark, sf_small), ingest_ledger(spark, sf_small)
+    first = spark_rows(answers.answer_from_pages(spark, store, "test_answers", *inputs))
+    grown = history(spark, sf_small).unionByName(spark.read.parquet(store.history).select(history(spark, sf_small).columns))
+    assert grown.count() > history(spark, sf_small).count()
+    assert first == spark_rows(current.current_readings(grown))
+    again = answers.answer_from_pages(spark, store, "test_answers", *inputs, query=f"SELECT count(*) FROM {catalog.HISTORY_VIEW};")
+    assert again.first()[0] == grown.count()
+    assert spark_rows(spark.newSession().table(f"test_answers.{catalog.CURRENT_VIEW}")) == first
+
+
+@pytest.mark.parametrize("text", ["DROP TABLE raw_aqi_data", "SELECT 1) a, (SELECT 2", "SELECT * FROM elsewhere.users", "TABLE aqi_record", ""])
+def test_other_texts_are_refused_before_loading(spark, sf_tiny, text):
+    with pytest.raises(ValueError):
+        answers.page_to_answer(spark, sf_tiny, text)
+
+
+def test_history_table_details_are_true(spark, sf_tiny):
+    (found,) = catalog.history_table_details(spark, sf_tiny).collect()
+    assert None not in tuple(found) and found["table_type"] == "external"
+    assert spark.read.format(found["format"]).load(found["location"]).count() == history(spark, sf_tiny).count()
+
+
 def test_setup_database_reports_the_folder_it_was_given(spark, sf_small, sf_tiny):
     for folder in (sf_tiny, sf_small):
         rows = catalog.setup_database(spark, folder).first()["rows"]
