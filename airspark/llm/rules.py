@@ -14,6 +14,8 @@ NOTICES = (
     r"|enable javascript|sign up|log ?in|subscribe|newsletter|read more|click here"
 )
 NOTICE_CHARS = 160
+#: Longest line of a text that is wrapped by line feeds.
+WRAP_CHARS = 100
 MIN_WORDS = 50
 WINDOW = 3
 
@@ -51,18 +53,61 @@ def repeated_words(words: Column) -> Column:
     return bind(words, count)
 
 
-def line_passes(line: Column) -> Column:
-    """Whether a line reads like text.
+def passing_lines(lines: Column) -> Column:
+    """The lines that read like text, of all lines of a document in their order, empty ones included.
 
     Fails for boilerplate, for rows of menu entries or table cells and other lines with a symbol or exclamation mark
-    every few words, and for short lines of several words that no punctuation ends.
+    every few words, and for short lines of several words that no punctuation ends, unless their text goes on
+    in the next line.
     """
-    length = F.length(line)
-    marks = F.regexp_count(line, F.lit(r"[#*$%&|<>!?]"))
-    boilerplate = (length <= NOTICE_CHARS) & F.regexp_like(line, F.lit(NOTICES))
-    navigation = (marks > 3) & (marks * 25 > length)
-    unended = length.between(20, 80) & F.regexp_like(F.right(F.rtrim(line), F.lit(1)), F.lit(r"[\p{L}\p{N}]")) & F.contains(line, F.lit(" "))
-    return ~(boilerplate | navigation | unended)
+
+    def noise(line: Column) -> Column:
+        length = F.length(line)
+        marks = F.regexp_count(line, F.lit(r"[#*$%&|<>!?]"))
+        boilerplate = (length <= NOTICE_CHARS) & F.regexp_like(line, F.lit(NOTICES))
+        return boilerplate | ((marks > 3) & (marks * 25 > length))
+
+    def unended(line: Column) -> Column:
+        return F.length(line).between(20, 80) & open_end(line) & F.contains(line, F.lit(" "))
+
+    def blocks(lines: Column) -> Column:
+        """Runs of lines that may be one wrapped text; every other line is a block of its own."""
+        joins = lambda line: (F.length(line) <= WRAP_CHARS) & F.regexp_like(line, F.lit(WORD))
+        starts = lambda wraps: F.filter(
+            F.transform(wraps, lambda wrap, i: F.when((i == 0) | ~wrap | ~F.get(wraps, i - 1), i)), F.isnotnull
+        )
+        cut = lambda starts: F.transform(
+            starts, lambda at, k: F.slice(lines, at + 1, F.coalesce(F.get(starts, k + 1), F.size(lines)) - at)
+        )
+        return bind(bind(F.transform(lines, joins), starts), cut)
+
+    def keep(block: Column) -> Column:
+        return F.when(F.exists(block, unended) & ~reads_on(block), F.filter(block, lambda line: ~unended(line))).otherwise(block)
+
+    # An empty line takes the place of noise, so that a menu does not read on into a notice.
+    quiet = F.transform(lines, lambda line: F.when(noise(line), "").otherwise(line))
+    return F.filter(F.flatten(F.transform(bind(quiet, blocks), keep)), lambda line: F.regexp_like(line, F.lit(WORD)))
+
+
+def open_end(line: Column) -> Column:
+    """Whether a line ends in a letter or digit."""
+    return F.regexp_like(F.right(F.rtrim(line), F.lit(1)), F.lit(r"[\p{L}\p{N}]"))
+
+
+def reads_on(block: Column) -> Column:
+    """Whether consecutive short lines are one text, as in wrapped prose and verse, and not a list of entries.
+
+    In wrapped prose most lines without an end mark go on in lower case. Scripts without case show it by even lines, and
+    verse by punctuation at every few lines' ends; either must lead to an end mark.
+    """
+    longest = F.array_max(F.transform(block, F.length))
+    open_ = F.size(F.filter(block, open_end))
+    going_on = F.size(
+        F.filter(block, lambda line, i: open_end(line) & F.regexp_like(F.coalesce(F.get(block, i + 1), F.lit("")), F.lit(r"^\s*[\p{Ps}\p{Pi}\"']?\p{Ll}")))
+    )
+    even = (longest >= 50) & ~F.exists(block, lambda line: open_end(line) & (3 * F.length(line) < 2 * longest))
+    ended = ~open_end(F.element_at(block, -1))
+    return ((longest >= 40) & (2 * going_on >= open_)) | (ended & (even | (5 * (F.size(block) - open_) >= F.size(block))))
 
 
 def judge_documents(
@@ -88,7 +133,7 @@ def judge_documents(
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"),
         F.length(F.array_join("lines", "")).alias("chars"),
-        F.array_join(F.filter("lines", line_passes), "\n").alias("clean_text"),
+        F.array_join(passing_lines(F.split("text", "\n")), "\n").alias("clean_text"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     share = F.when(F.col("chars") > 0, F.least(F.lit(1.0), F.length("clean_text") / F.col("chars"))).otherwise(0.0)

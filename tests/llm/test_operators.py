@@ -1,6 +1,7 @@
 """Operators on small tables made up for the tests: odd rows, and what each method promises."""
 
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -153,3 +154,24 @@ def test_small_sites_stay_near_the_overall_share(spark):
     priors = quality.site_priors(spark.createDataFrame(rows, "site string, path string, p double"), ["site", "path"], "p")
     found = {r.site: r.prior for r in priors.collect()}
     assert found["big"] < 0.05 and found["good"] > 0.95 and 0.4 < found["small"] < 0.5
+
+
+def test_wrapped_prose_and_verse_are_clean_texts(spark):
+    # Texts and menu entries are made up.
+    prose = (
+        "When the keeper had lit the lamp he went down to the shore, where the boats lay in a row, and counted them as he did on "
+        "every evening of the year. One was missing, and the sea that had been calm since noon began to rise against the stones of "
+        "the old harbour wall. He waited for an hour beside the water and then climbed back to the tower, because a light was all "
+        "that he could give to anyone who was still out there in the dark."
+    )
+    verse = [
+        "The river carries slowly down\nThe yellow leaves of every tree\nAnd past the bridges of the town\nIt takes the evening light to sea.",
+        "My father built a wooden boat\nWith seven nails and half a sail\nHe never learned if it would float\nBut called it Stronger Than The Gale.",
+        "Now winter sits upon the quay\nAnd counts the ropes that no one ties\nI hear him humming quietly\nBeneath the white and empty skies.",
+    ]
+    menu = [f"{x} of our {y}" for x in ("Pictures", "Opening hours", "Addresses", "Reports") for y in ("northern branch", "southern branch", "oldest members", "garden", "library")]
+    texts = [*("\n".join(textwrap.wrap(prose, width)) for width in (60, 72, 80)), "\n\n".join(verse), "\n".join(menu), "\n".join([*menu, prose])]
+    found = {r.doc_id: r for r in rules.judge_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
+    for i in range(4):
+        assert found[i].kept and found[i].clean_text == texts[i].replace("\n\n", "\n")
+    assert not found[4].kept and found[4].clean_text == "" and found[5].clean_text == prose
