@@ -14,11 +14,15 @@ SURE = {
     "access": (r"AKIA[A-Z0-9]{12,}", None),
     "hex": (r"[0-9a-f]{32,}", None),
 }
+#: What is given as a key: a quoted text, or all up to the next space.
+VALUE = r"""["']?\x20*[:=]\x20*(?:"[^"\n]+(?=")|'[^'\n]+(?=')|\S*[^\s,;])"""
 #: Kinds that are weak alone: an account's name or number, a key or pass phrase, a server.
 WEAK = {
     "identifier": (r"(?i:\b(?:user(?:_?name|_?id)?|login|client_?id|account(?:_?id)?|access_?key_?id))[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9@._-]+", None),
     "key": (
-        r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])|(?i:\b(?:pass|pwd|passphrase|private_?key|auth))[\"']?\x20*[:=]\x20*[\"']?[^\s\"']+",
+        r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])"
+        r"|(?i:password|passwd|secret|token|api_?key|\b(?:pass|pwd|passphrase|private_?key|auth))" + VALUE +
+        r"|(?<=://)[^\s/:@\"'<>]*:[^\s/\"'<>]+(?=@)",
         None,
     ),
     "endpoint": (r"\b[a-z][a-z0-9+.-]{1,20}://[^\s/\"'<>]+|(?i:\b(?:host|hostname|endpoint|server))[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9.-]+", None),
@@ -61,7 +65,8 @@ def with_spans(docs: DataFrame, text_column: str, sure: str, weak: str, spans: s
     """Adds columns of the names given: the matches of the kinds in ``SURE``, those in ``WEAK``, and all that count.
 
     Each part of a credential spans an interval, which ``REACH`` widens. A join of the intervals within the document
-    finds the weak parts that have a complement there; those overlapping a sure match add nothing.
+    finds the weak parts that have a complement there; those overlapping a sure match add nothing, except keys that go on
+    after it.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     found = docs.withColumns({sure: F.sort_array(F.concat(*(matches(text, k) for k in SURE))), weak: F.concat(*(matches(text, k) for k in WEAK))})
@@ -74,7 +79,8 @@ def with_spans(docs: DataFrame, text_column: str, sure: str, weak: str, spans: s
         for kind, needed in COMPLEMENTS.items():
             others = F.filter(F.concat(sure, weak), lambda other: other["kind"].isin(*needed))
             completes |= (part["kind"] == kind) & F.exists(others, lambda other: meets(part, other, REACH))
-        return completes & ~F.exists(sure, lambda other: meets(part, other, 0))
+        longer = lambda other: (part["kind"] == "key") & (part["end"] > other["end"])
+        return completes & ~F.exists(sure, lambda other: meets(part, other, 0) & ~longer(other))
 
     return found.withColumn(spans, F.when(F.size(weak) > 0, F.sort_array(F.concat(sure, F.filter(weak, linked)))).otherwise(F.col(sure)))
 

@@ -175,3 +175,13 @@ def test_wrapped_prose_and_verse_are_clean_texts(spark):
     for i in range(4):
         assert found[i].kept and found[i].clean_text == texts[i].replace("\n\n", "\n")
     assert not found[4].kept and found[4].clean_text == "" and found[5].clean_text == prose
+
+
+def test_short_and_odd_passwords_count_beside_a_name_or_host(spark):
+    # Names, hosts and passwords are invented.
+    values = ["hunter2", "S3c!ret#Pass99", "longenough1!rest"]
+    texts = [f"host: db.example.com / username: admin / password: {v}" for v in values] + ["see postgres://admin:{v}@db.example.com/x".format(v="pw!7")]
+    table = spark.createDataFrame([*enumerate(texts), (9, "password: hunter2")], "doc_id int, text string")
+    found = {r.doc_id: r.text for r in secrets.without_secrets(table).collect()}
+    assert [found[i] for i in range(3)] == ["[SECRET] / [SECRET] / [SECRET]"] * 3
+    assert found[3] == "see [SECRET]/x" and found[9] == "password: hunter2"
