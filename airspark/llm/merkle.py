@@ -16,49 +16,49 @@ from airspark.llm.common import ordered_slices
 
 #: A leaf ends at a line's end, after a word that ends in one of these letters, or after 64 bytes.
 _LEAF = re.compile(rb"[^\n]{0,63}?(?:[dnrs][.,]? |\n)|[^\n]{1,64}")
-#: Hexadecimal digits of a leaf's hash.
+#: Hexadecimal digits of a leaf's short hash, which serves likeness only, of a paragraph's node and of the root.
 WIDTH = 6
-ROOT = 16
-EMPTY = hashlib.sha256(b"").hexdigest()[:ROOT]
+NODE = 32
+ROOT = 64
 
 
 def fingerprint(text: str | None) -> str:
-    """The tree as text: root, ``:``, then sections split by ``;``, paragraphs by ``,``, and the leaves of each.
+    """The tree as text: root, ``:``, then sections split by ``;``, paragraphs by ``,``, and each one's node and leaves.
 
     Paragraphs are lines; a section ends after an empty line or where a paragraph's content says so, so an edit
-    moves no later boundary. Inner nodes hash their children, whose hashes are all there, and need no place.
+    moves no later boundary. A paragraph's node hashes its whole content; sections and the root hash the nodes below.
     A null text counts as empty.
     """
     data = (text or "").encode()
     leaves = _LEAF.findall(data)
     hashes = np.fromiter(map(crc32, leaves), ">u4", len(leaves))
     digits = hashes.view(np.uint8).reshape(-1, 4)[:, 1:].tobytes().hex()
-    sections, paragraphs, at = [], [], 0
+    sections, paragraphs, at, begin, end = [], [], 0, 0, 0
+    root, section = hashlib.sha256(), hashlib.sha256()
     for n, leaf in enumerate(leaves, 1):
+        end += len(leaf)
         if leaf[-1] == 10 or n == len(leaves):
-            paragraphs.append(digits[at * WIDTH : n * WIDTH])
-            at = n
+            node = hashlib.sha256(data[begin:end])
+            section.update(node.digest())
+            paragraphs.append(node.hexdigest()[:NODE] + digits[at * WIDTH : n * WIDTH])
+            at, begin = n, end
             if leaf == b"\n" or hashes[n - 1] % 8 == 0 or n == len(leaves):
                 sections.append(",".join(paragraphs))
-                paragraphs = []
-    root = hashlib.sha256("".join(map(_node, sections)).encode() + len(data).to_bytes(8)).hexdigest()[:ROOT] if data else EMPTY
-    return f"{root}:{';'.join(sections)}"
-
-
-def _node(section: str) -> str:
-    return hashlib.sha256(section.encode()).hexdigest()[:ROOT]
+                root.update(section.digest())
+                paragraphs, section = [], hashlib.sha256()
+    return f"{root.hexdigest()}:{';'.join(sections)}"
 
 
 def likeness(one: str, other: str) -> float:
-    """Share of leaves that two fingerprints have in common, 0 to 1; 1 for equal roots."""
+    """Share of leaves and roots that two fingerprints have in common, 0 to 1; 1 for equal roots only."""
     if one[:ROOT] == other[:ROOT]:
         return 1.0
     a, b = _leaves(one), _leaves(other)
-    return 2 * len(a & b) / max(1, len(a) + len(b))
+    return 2 * len(a & b) / (len(a) + len(b) + 2)
 
 
 def _leaves(print_: str) -> set[int]:
-    digits = bytes.fromhex(print_[ROOT + 1 :].replace(",", "").replace(";", ""))
+    digits = bytes.fromhex("".join([p[NODE:] for p in print_[ROOT + 1 :].replace(";", ",").split(",")]))
     bytes_ = np.frombuffer(digits, np.uint8).reshape(-1, WIDTH // 2).astype(np.int64)
     return set((bytes_ << np.arange(8 * (WIDTH // 2) - 8, -1, -8)).sum(axis=1).tolist())
 

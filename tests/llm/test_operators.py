@@ -185,3 +185,10 @@ def test_short_and_odd_passwords_count_beside_a_name_or_host(spark):
     found = {r.doc_id: r.text for r in secrets.without_secrets(table).collect()}
     assert [found[i] for i in range(3)] == ["[SECRET] / [SECRET] / [SECRET]"] * 3
     assert found[3] == "see [SECRET]/x" and found[9] == "password: hunter2"
+
+
+def test_texts_with_equal_short_hashes_differ():
+    one, other = (f"Your order number is {n} and it will be paid." for n in ("01646352", "01802024"))
+    a, b = merkle.fingerprint(f"Hello.\n{one}\nBye."), merkle.fingerprint(f"Hello.\n{other}\nBye.")
+    assert merkle._leaves(a) == merkle._leaves(b)
+    assert a[: merkle.ROOT] != b[: merkle.ROOT] and merkle.likeness(a, b) < 1 and merkle.changed_paragraphs(a, b) == [1]
