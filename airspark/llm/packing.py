@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import json
 import posixpath
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,24 +18,54 @@ from pyspark.sql import functions as F
 from airspark.llm.common import stored
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Describes the same vocabulary and names the tokens added to it.
+DESCRIPTION = "byte_bpe_50k.json"
 #: How byte-level BPE cuts a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as ``PATTERN`` has it, in runs so long that its matcher's stack may overflow.
+_LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{1000,}")
 #: Token ids are stored as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 SEQUENCE_BITS = 33
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, open boolean"
 
 
+def long_spaces(text: str) -> list[tuple[int, int]]:
+    """Start and end of long runs of white space; the last character before a word belongs to what follows."""
+    if len(text) < 1000:
+        return []
+    return [(m.start(), m.end() - (m.end() < len(text))) for m in _LONG_SPACE.finditer(text)]
+
+
 @lru_cache(maxsize=1)
 def token_encoder(tokenizer_dir: str):
     """Function from a text to its ids as bytes, for the byte-level BPE vocabulary in ``tokenizer_dir``.
 
-    Strings of special tokens in a text count as ordinary text.
+    The strings of added tokens, such as the end of a text, become those tokens.
     """
     with open(posixpath.join(tokenizer_dir, VOCABULARY), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    with open(posixpath.join(tokenizer_dir, DESCRIPTION), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
     encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.array(encoding.encode_ordinary(text), ID).tobytes()
+    whole = lru_cache(maxsize=1)(lambda: tiktoken.Encoding("pieces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={}))
+    split_added = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")").split if added else lambda text: [text]
+
+    def encode(text: str) -> bytes:
+        ids = []
+        for n, part in enumerate(split_added(text)):
+            if n % 2:
+                ids.append(added[part])
+                continue
+            at = 0
+            for start, end in long_spaces(part):
+                ids += encoding.encode_ordinary(part[at:start])
+                ids += whole().encode_ordinary(part[start:end])
+                at = end
+            ids += encoding.encode_ordinary(part[at:])
+        return np.array(ids, ID).tobytes()
+
+    return encode
 
 
 class _Windows:

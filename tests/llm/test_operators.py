@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from airspark.llm import html, merkle, mixing, packing, quality, rules, secrets, simhash, toxicity, urls
 from airspark.llm.graph import components
@@ -192,3 +193,11 @@ def test_texts_with_equal_short_hashes_differ():
     a, b = merkle.fingerprint(f"Hello.\n{one}\nBye."), merkle.fingerprint(f"Hello.\n{other}\nBye.")
     assert merkle._leaves(a) == merkle._leaves(b)
     assert a[: merkle.ROOT] != b[: merkle.ROOT] and merkle.likeness(a, b) < 1 and merkle.changed_paragraphs(a, b) == [1]
+
+
+def test_long_white_space_and_added_tokens_are_encoded(tokenizer_dir):
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
+    encode = packing.token_encoder(tokenizer_dir)
+    long = [f"{a}{run}{b}" for run in (" " * 1500, "\n" * 1200 + "\t", " \u3000" * 700) for a in ("", "a") for b in ("", "b", "1.")]
+    for text in ["One.<|endoftext|>Two", "a  <|endoftext|>  b<|endoftext|>", *long, "a" + " " * 1_000_000 + "b"]:
+        assert np.frombuffer(encode(text), packing.ID).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
