@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from os.path import commonprefix
 
@@ -35,6 +36,8 @@ _MARKED = re.compile(
     r"|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|sponsor(?:ed)?|subscribe|toolbar|widget)(?![a-z])",
     re.IGNORECASE,
 )
+#: Marked elements inside each other that are told apart; broken pages may open any number.
+MOST_NESTED = 30
 #: What the markup says of a line.
 OPEN, BODY, OUTSIDE = "?", "+", "-"
 
@@ -42,17 +45,22 @@ OPEN, BODY, OUTSIDE = "?", "+", "-"
 def page_lines(page: str | None) -> tuple[list[str], str]:
     """The page's blocks of text, and for each a mark: BODY in an article, OUTSIDE in menus and the like, else OPEN.
 
+    An article inside marked elements counts if they turn out to be the page's layout: see ``_settle``.
     Character references are decoded and white space is reduced to single spaces.
     """
-    lines, marks, parts = [], [], []
-    skipped, depth, main = "", 0, 0
+    lines, marks, levels, parts = [], [], [], []
+    # Marked elements open here, each with the number of open elements of its tag; those around each open article, and their number.
+    skips: list[list] = []
+    around: list[tuple] = []
+    level = 0
 
     def end_block() -> None:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
             lines.append(text)
-            marks.append(OUTSIDE if skipped else BODY if main else OPEN)
+            marks.append(OUTSIDE if skips else BODY if around else OPEN)
+            levels.append(level)
 
     for token in _TOKEN.finditer(page or ""):
         tag = (token[3] or "").lower()
@@ -67,25 +75,47 @@ def page_lines(page: str | None) -> tuple[list[str], str]:
         if tag in VOID:
             continue
         if token[2]:
-            if tag == skipped:
-                depth -= 1
-                skipped = skipped if depth else ""
-            if tag in MAIN and main:
-                main -= 1
-                skipped = ""
+            for at, skip in enumerate(skips):
+                skip[1] -= skip[0] == tag
+                if not skip[1]:
+                    del skips[at:]
+                    break
+            if tag in MAIN and around:
+                skips, level = around.pop()
             continue
-        if skipped == "p" and tag in BLOCKS:
-            skipped = ""
-        if skipped:
-            depth += tag == skipped
-        elif tag in CHROME or (tag not in ("html", "body", *MAIN) and token[4] and _MARKED.search(token[4])):
+        if skips and skips[-1][0] == "p" and tag in BLOCKS:
+            skips.pop()
+        for skip in skips:
+            skip[1] += skip[0] == tag
+        if tag in CHROME or (tag not in ("html", "body", *MAIN) and token[4] and _MARKED.search(token[4])):
             if tag not in BLOCKS:
                 end_block()
-            skipped, depth = tag, 1
+            if len(skips) < MOST_NESTED:
+                skips.append([tag, 1])
         if tag in MAIN:
-            main += 1
+            around.append((skips, level))
+            skips, level = [], level + len(skips)
     end_block()
-    return lines, "".join(marks)
+    return lines, "".join(_settle(lines, marks, levels))
+
+
+def _settle(lines: list[str], marks: list[str], levels: list[int]) -> list[str]:
+    """Marks articles inside marked elements as OUTSIDE, unless they hold the page's text.
+
+    ``levels`` counts the marked elements around each line's article. Teasers and comments are articles too, so
+    those with more elements around them count only if there is less unmarked text, and hardly any in other articles.
+    """
+    if any(levels):
+        size: Counter = Counter()
+        for line, mark, level in zip(lines, marks, levels, strict=True):
+            size[mark, level] += len(line)
+        unmarked, body, kept = size[OPEN, 0], size[BODY, 0], {0}
+        for level, here in sorted((n, chars) for (mark, n), chars in size.items() if mark == BODY and n):
+            if here > max(unmarked, 10 * body):
+                kept.add(level)
+                body += here
+        marks = [OUTSIDE if m == BODY and n not in kept else m for m, n in zip(marks, levels, strict=True)]
+    return marks
 
 
 def shared_lines(one: list[str], other: list[str]) -> set[int]:

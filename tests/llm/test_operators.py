@@ -201,3 +201,13 @@ def test_long_white_space_and_added_tokens_are_encoded(tokenizer_dir):
     long = [f"{a}{run}{b}" for run in (" " * 1500, "\n" * 1200 + "\t", " \u3000" * 700) for a in ("", "a") for b in ("", "b", "1.")]
     for text in ["One.<|endoftext|>Two", "a  <|endoftext|>  b<|endoftext|>", *long, "a" + " " * 1_000_000 + "b"]:
         assert np.frombuffer(encode(text), packing.ID).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', 'div class="no-sidebar"', "form"])
+@pytest.mark.parametrize("main", ["article", "main"])
+def test_articles_inside_marked_wrappers_are_kept(wrapper, main):
+    comments = '<div class="comments"><article>First comment.</article></div>'
+    page = f"<{wrapper}><nav>Menu</nav><{main}><p>The text.<p>All of it, to the end.</{main}>{comments}<p>Below</{wrapper.split()[0]}><p>Foot"
+    assert html.main_text(*html.page_lines(page), ["Foot"]) == "The text.\nAll of it, to the end."
+    assert html.main_text(*html.page_lines(f"<{main}>The text.</{main}>{comments}"), None) == "The text."
+    assert html.main_text(*html.page_lines(f"<div>A page without such elements.</div>{comments}"), None) == "A page without such elements."
