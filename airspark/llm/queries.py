@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airspark.llm import html, merkle, mixing, packing, quality, rules, secrets, simhash, toxicity, urls
+from airspark.llm import bpe, html, merkle, mixing, packing, quality, rules, secrets, simhash, toxicity, urls
 from airspark.llm.common import stored
 from airspark.sources.tables import read_table
 
@@ -92,3 +93,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = F.array(*(F.struct(*(F.lit(x).alias(n) for n, x in zip(("host", "path", "verdict"), rule, strict=True))) for rule in URL_RULES))
     table = spark.range(1).select(F.inline(rows))
     return urls.judge_urls(read_table(spark, data_dir, "pages"), table)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text that they decode to.
+
+    ``tokenizer_dir`` defaults to the folder that the environment variable TOKENIZER_DIR names.
+    """
+    vocabulary = posixpath.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], packing.DESCRIPTION)
+    tokens = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
+    back = bpe.decode(tokens.drop("text"), vocabulary)
+    ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return back.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
