@@ -83,6 +83,8 @@ def near_words(words: DataFrame) -> DataFrame:
     matrix product; pairs within two are then compared letter by letter. Large blocks are cut into chunks,
     and pairs of chunks are dealt to all tasks, so that no block is one task's work.
     """
+    # Each task is a process of its own, so matrix products with several threads would fight over the cores.
+    words.sparkSession.sparkContext.environment.setdefault("OMP_NUM_THREADS", "1")
     block = ["length", *(f"set_{i}" for i in range(len(LETTER_SETS)))]
     placed = words.select("word", "n", F.length("word").alias("length")).select(
         "*", *((F.col("length") - F.length(F.translate("word", letters, ""))).alias(name) for letters, name in zip(LETTER_SETS, block[1:], strict=True))
