@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from airspark.llm.common import stored, task_count
 
-#: UTF-8 of runs of letters: a-z (after lower-casing) and U+00C0 to U+00FF.
-RUN = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")
+#: Words, once A-Z are in lower case.
+RUN = re.compile("[a-z\u00C0-\u00FF]+")
 #: Blocks hold words with the same length and equally many letters of each of these sets.
 LETTER_SETS = ["ea", "ionu", "rst"]
 #: Letters of the words that are compared at once, about.
@@ -58,10 +58,10 @@ def count_words(texts: DataFrame, text_column: str = "text") -> DataFrame:
     """(word, n) for every word of all texts; each task adds up its own words before they are shuffled."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
+        counts: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                counts.update(RUN.findall((text or "").encode().lower()))
+                counts.update(RUN.findall((text or "").encode().lower().decode()))
                 if len(counts) >= HELD_WORDS:
                     yield _counted(counts)
                     counts.clear()
@@ -70,8 +70,8 @@ def count_words(texts: DataFrame, text_column: str = "text") -> DataFrame:
     return texts.select(text_column).mapInArrow(run, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _counted(counts: Counter[bytes]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()).cast(pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
+def _counted(counts: Counter[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
 
 
 def near_words(words: DataFrame) -> DataFrame:
