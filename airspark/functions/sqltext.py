@@ -12,6 +12,8 @@ BLOCK_FENCE = r"(?s)```sql\n(.*?)\n```"
 
 # First word of a statement, after any opening parentheses.
 _LEAD_WORD = r"^[\s(]*([A-Za-z]+)"
+# A literal after a type's name, or an interval.
+_TYPED_LITERAL = r"(?i)\b(?:date|time|timestamp|timestamp_ntz|timestamp_ltz|x)\s*'|\binterval\b"
 # Statements that can only be queries start with one of these words (or a parenthesis).
 QUERY_LEAD_WORDS = ("SELECT", "WITH", "VALUES", "FROM")
 
@@ -49,15 +51,10 @@ def statement_shape(statement: Column) -> Column:
     Whether a statement parses depends neither on the text inside its string literals nor on
     which numbers it has or how it is spaced.
     Masking is exact only when every single quote delimits a literal, so statements with
-    backslashes, backticks, double quotes or comments keep their full text.
+    backslashes, backticks, double quotes or comments keep their full text. So do those with a literal
+    of a named type, such as ``DATE '2024-05-01'``, or an interval: these parse only if their text fits.
     """
-    plain = ~statement.rlike(r"[\\`\"]|--|/\*")
+    plain = ~statement.rlike(r"[\\`\"]|--|/\*") & ~statement.rlike(_TYPED_LITERAL)
     shape = F.regexp_replace(F.regexp_replace(statement, r"'[^']*'", "''"), r"\b[0-9]+\b", "0")
     return F.when(plain, F.regexp_replace(shape, r"\s+", " ")).otherwise(statement)
 
-
-def table_references(statement: Column) -> Column:
-    """Lower-case names that follow FROM or JOIN, minus the names the statement defines in WITH."""
-    refs = F.regexp_extract_all(statement, F.lit(r"(?i)\b(?:from|join)\s+([A-Za-z_][A-Za-z0-9_.]*)"), 1)
-    ctes = F.regexp_extract_all(statement, F.lit(r"(?i)(?:\bwith\s+|,\s*)([A-Za-z_][A-Za-z0-9_]*)\s+as\s*\("), 1)
-    return F.array_distinct(F.array_except(F.transform(refs, F.lower), F.transform(ctes, F.lower)))

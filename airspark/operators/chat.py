@@ -7,7 +7,8 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
 
-from pyspark.errors import AnalysisException, ParseException
+from py4j.protocol import Py4JError
+from pyspark.errors import AnalysisException, ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +19,6 @@ from airspark.functions.sqltext import (
     sql_blocks,
     statement_shape,
     statement_text,
-    table_references,
 )
 from airspark.functions.neighbours import with_neighbour
 from airspark.functions.times import seconds_between
@@ -27,6 +27,9 @@ from airspark.session import work_folder
 PARSE_THREADS = 8
 # Verdicts and errors go to storage in parts of this many.
 PART_ROWS = 5000
+# How Spark prints the tables of a parsed statement, and the names it defines in WITH.
+_RELATION = re.compile(r"'UnresolvedRelation \[(.*?)\], \[")
+_DEFINED = re.compile(r"\bCTE \[(.*?)\]")
 _TABLE_STATEMENT = re.compile(r"(?:\s|\(|--[^\n]*\n|/\*.*?\*/)*table\b", re.IGNORECASE | re.DOTALL)
 
 
@@ -71,7 +74,8 @@ def parses_as_query(spark: SparkSession, statement: str) -> bool:
     """True when Spark's parser reads the statement as one query.
 
     DDL, DML and multiple statements fail to parse; a query that parses but names unknown
-    tables or columns is still a query. Nothing is executed.
+    tables or columns is still a query. Any other error comes from text that the parser cannot take, so it
+    is a verdict too. Nothing is executed.
     """
     try:
         _analyze_query(spark, statement)
@@ -79,9 +83,22 @@ def parses_as_query(spark: SparkSession, statement: str) -> bool:
         return False
     except AnalysisException:
         return True
+    except (PySparkException, Py4JError):
+        return False
     return True
 
 
+def tables_read(spark: SparkSession, statement: str) -> list[str]:
+    """Tables, views and paths that a query reads, as Spark's parser sees them: lower-case, parts joined by dots.
+
+    Names that the statement defines in WITH are left out. Nothing is looked up or executed, so the tables need not exist.
+    """
+    plan = spark.sql("EXPLAIN EXTENDED " + wrap_statement(statement)).first()[0].split("== Analyzed Logical Plan ==")[0]
+    defined = {name.strip().lower() for names in _DEFINED.findall(plan) for name in names.split(",")}
+    names = {".".join(part.strip() for part in parts.split(",")).lower() for parts in _RELATION.findall(plan)}
+    return sorted(names - defined)
+
+
 def _store_rows(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType, path: str) -> DataFrame:
     """Writes rows as they come, a bounded part at a time, and returns them as a table."""
     rows = iter(rows)
@@ -91,9 +108,11 @@ def _store_rows(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType
     return spark.read.schema(schema).parquet(path)
 
 
-def screen_statements(spark: SparkSession, blocks: DataFrame) -> DataFrame:
+def screen_statements(spark: SparkSession, blocks: DataFrame, with_tables: bool = False) -> DataFrame:
     """Adds ``accepted`` to SQL blocks: true for a single read-only query.
 
+    ``with_tables`` adds ``tables`` too: the names that an accepted block reads.
+
     A cheap expression rejects statements that cannot be queries on the executors. Only
     the distinct shapes of the remaining statements (string literals emptied) go to the
     Spark SQL parser, which lives on the driver, so parse calls grow with the number of
@@ -106,23 +125,26 @@ def screen_statements(spark: SparkSession, blocks: DataFrame) -> DataFrame:
     candidates = staged.where(may_be_query(F.col("_stmt"))).select("_key", "_stmt").dropDuplicates(["_key"])
 
     def verdict(row):
-        return (row["_key"], parses_as_query(spark, row["_stmt"]))
+        accepted = parses_as_query(spark, row["_stmt"])
+        return (row["_key"], accepted, tables_read(spark, row["_stmt"]) if accepted and with_tables else None)
 
     def verdicts(pool):
         shapes = candidates.toLocalIterator(prefetchPartitions=True)
         while part := list(islice(shapes, PART_ROWS)):
             yield from pool.map(verdict, part)
 
-    schema = T.StructType([T.StructField("_key", T.StringType()), T.StructField("_ok", T.BooleanType())])
+    schema = T.StructType(
+        [T.StructField("_key", T.StringType()), T.StructField("_ok", T.BooleanType()), T.StructField("tables", T.ArrayType(T.StringType()))]
+    )
     with ThreadPoolExecutor(PARSE_THREADS) as pool:
         table = _store_rows(spark, verdicts(pool), schema, work_folder(spark, "verdicts"))
     joined = staged.join(table, "_key", "left")
-    return joined.select(*blocks.columns, F.coalesce(F.col("_ok"), F.lit(False)).alias("accepted"))
+    return joined.select(*blocks.columns, F.coalesce(F.col("_ok"), F.lit(False)).alias("accepted"), *["tables"] * with_tables)
 
 
-def sql_statement_screen(spark: SparkSession, turns: DataFrame) -> DataFrame:
-    """Every SQL block of the assistant replies with its ``accepted`` verdict."""
-    return screen_statements(spark, extract_sql_blocks(turns))
+def sql_statement_screen(spark: SparkSession, turns: DataFrame, with_tables: bool = False) -> DataFrame:
+    """Every SQL block of the assistant replies with its ``accepted`` verdict, and if asked the tables it reads."""
+    return screen_statements(spark, extract_sql_blocks(turns), with_tables)
 
 
 def conversation_sql_stats(turns: DataFrame, screened: DataFrame) -> DataFrame:
@@ -183,10 +205,8 @@ def reply_latency(turns: DataFrame) -> DataFrame:
 
 
 def query_table_usage(screened: DataFrame) -> DataFrame:
-    """Tables and views read by accepted SQL blocks: blocks and replies per name."""
-    refs = screened.where("accepted").select(
-        "conv_id", "turn", "block_no", F.explode(table_references(statement_text(F.col("sql")))).alias("table_name")
-    )
+    """Tables and views read by accepted SQL blocks (screened with their tables): blocks and replies per name."""
+    refs = screened.where("accepted").select("conv_id", "turn", "block_no", F.explode("tables").alias("table_name"))
     return refs.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("blocks"), F.countDistinct("conv_id", "turn").alias("replies")
     )

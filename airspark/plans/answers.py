@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airspark.functions.sqltext import statement_text, table_references
+from airspark.functions.sqltext import statement_text
 from airspark.operators import chat
 from airspark.plans.catalog import CURRENT_VIEW, HISTORY_VIEW, RECORD_VIEW, create_views
 from airspark.plans.ingest import Store, page_to_history
@@ -21,11 +21,10 @@ DEFAULT_QUERY = f"SELECT * FROM {CURRENT_VIEW}"
 
 def check_query(spark: SparkSession, query: str) -> None:
     """Raises ``ValueError`` unless the text is one read-only query over the history and its views."""
-    found = spark.range(1).select(statement_text(F.lit(query)).alias("text"))
-    text, tables = found.select("text", table_references(F.col("text"))).first()
+    text = spark.range(1).select(statement_text(F.lit(query))).first()[0]
     if not chat.parses_as_query(spark, text):
         raise ValueError("not a single read-only query")
-    others = set(tables) - {HISTORY_VIEW, CURRENT_VIEW, RECORD_VIEW}
+    others = set(chat.tables_read(spark, text)) - {HISTORY_VIEW, CURRENT_VIEW, RECORD_VIEW}
     if others:
         raise ValueError(f"no such table here: {', '.join(sorted(others))}")
 

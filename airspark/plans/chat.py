@@ -41,7 +41,7 @@ def reply_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chat.query_table_usage(chat.sql_statement_screen(spark, chat_turns(spark, data_dir)))
+    return chat.query_table_usage(chat.sql_statement_screen(spark, chat_turns(spark, data_dir), with_tables=True))
 
 
 def run_query(spark: SparkSession, data_dir: str, sql: str = EXAMPLE_QUERY, limit: int | None = None) -> DataFrame:

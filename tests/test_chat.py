@@ -53,6 +53,14 @@ def test_only_assistant_rows_and_repeats_kept(spark):
         ("SELEC 1", False),
         ("-- top rows\nSELECT 1", True),
         ("/* note */ DROP TABLE t", False),
+        ("SELECT * FROM aqi_record WHERE Date >= DATE '2024-05-01'", True),
+        ("SELECT * FROM aqi_record WHERE Date >= date'2024-05-01' AND Location = 'A'", True),
+        ("SELECT * FROM aqi_record WHERE Date >= DATE 'last week'", False),
+        ("SELECT TIMESTAMP '2024-05-01 10:00:00' - INTERVAL '24' HOUR", True),
+        ("SELECT current_timestamp() - INTERVAL 24 HOURS, INTERVAL '1 day 2 hours'", True),
+        ("SELECT INTERVAL '' HOUR", False),
+        ("SELECT INTERVAL '1-' YEAR TO MONTH", False),
+        ("SELECT X'1F', X'zz'", False),
     ],
 )
 def test_statement_screen(spark, sql, accepted):
@@ -113,7 +121,7 @@ def test_table_usage_skips_cte_names_and_rejected_blocks(spark):
         "```sql\nSELECT * FROM aqi_record\n```\n```sql\nSELECT 1 FROM aqi_record\n```",
         "```sql\nDELETE FROM raw_aqi_data\n```",
     ]
-    screened = chat.sql_statement_screen(spark, turns(spark, replies))
+    screened = chat.sql_statement_screen(spark, turns(spark, replies), with_tables=True)
     got = {r.table_name: (r.blocks, r.replies) for r in chat.query_table_usage(screened).collect()}
     assert got == {"aqi_record": (3, 2), "current_aqi_data": (1, 1)}
 
@@ -136,3 +144,26 @@ def test_conversation_stats(spark):
     assert (a.first_at, a.last_at) == (t0, t0 + dt.timedelta(minutes=4))
     b = got[8]
     assert (b.turns, b.user_turns, b.assistant_turns, b.replies_with_sql, b.accepted_blocks) == (1, 1, 0, 0, 0)
+
+
+@pytest.mark.parametrize(
+    "sql,tables",
+    [
+        ("SELECT t.* FROM current_aqi_data c, parquet.`/any/path` t", ["current_aqi_data", "parquet./any/path"]),
+        ("SELECT * FROM `other_table`", ["other_table"]),
+        ("SELECT extract(MONTH FROM Date), 'away from home' FROM aqi_record", ["aqi_record"]),
+        ("WITH d AS (SELECT * FROM A.b) SELECT * FROM d WHERE x IN (SELECT y FROM c) AND EXISTS (SELECT 1 FROM e)", ["a.b", "c", "e"]),
+        ("SELECT 1", []),
+    ],
+)
+def test_tables_are_those_of_the_parsed_statement(spark, sql, tables):
+    assert chat.tables_read(spark, sql) == tables
+
+
+def test_answers_come_only_from_the_history_and_its_views(spark):
+    from airspark.plans.answers import check_query
+
+    check_query(spark, "SELECT extract(MONTH FROM Date), 'away from home' FROM aqi_record;")
+    for other in ("SELECT t.* FROM current_aqi_data c, parquet.`/any/path` t", "SELECT * FROM `other_table`", "DROP TABLE aqi_record"):
+        with pytest.raises(ValueError):
+            check_query(spark, other)
