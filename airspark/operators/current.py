@@ -34,7 +34,11 @@ def current_readings(history: DataFrame, bands=DEFAULT_BANDS, above=DEFAULT_ABOV
     A NULL in the newest row is not filled from older rows, and a station that stopped
     reporting stays current.
     """
-    newest = latest_rows(history.select("location_name", "aqi", "pm25", "pm10", "h", "t", "loaded_at"))
+    return shown(latest_rows(history.select("location_name", "aqi", "pm25", "pm10", "h", "t", "loaded_at")), bands, above)
+
+
+def shown(newest: DataFrame, bands=DEFAULT_BANDS, above=DEFAULT_ABOVE) -> DataFrame:
+    """History rows as current conditions: renamed, NULL measures as 0, with the index band."""
     filled = newest.select(
         F.col("location_name").alias("Location"),
         F.coalesce("aqi", F.lit(0.0)).alias("AQI_US"),

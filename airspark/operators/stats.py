@@ -217,6 +217,24 @@ def with_utc_date(history: DataFrame) -> DataFrame:
     return history.select(*HISTORY_COLUMNS, utc_date(F.col("loaded_at")).alias("date"))
 
 
+SECTORS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
+
+
+def pollution_by_wind(history: DataFrame) -> DataFrame:
+    """Mean PM2.5 per location and wind sector, and its ratio to the mean over all winds there.
+
+    A sector is 45 degrees wide and centred on its direction. Directions beyond 360 degrees are sums over namesake stations and
+    say nothing, so such rows are left out, like those without either value. The ratio is NULL when the overall mean is 0.
+    """
+    sector = F.get(F.array(*map(F.lit, SECTORS)), F.pmod(F.floor((F.col("wd") + 22.5) / 45), F.lit(len(SECTORS))).cast("int"))
+    used = history.where(F.col("pm25").isNotNull() & F.col("wd").between(0, 360))
+    sums = used.groupBy("location_name", sector.alias("sector")).agg(F.count(F.lit(1)).alias("rows"), F.sum("pm25").alias("total"))
+    whole = Window.partitionBy("location_name")  # at most one row for each sector
+    overall = F.sum("total").over(whole) / F.sum("rows").over(whole)
+    means = sums.select("location_name", "sector", "rows", (F.col("total") / F.col("rows")).alias("pm25_mean"), overall.alias("overall"))
+    return means.select("location_name", "sector", "rows", "pm25_mean", F.try_divide("pm25_mean", "overall").alias("ratio"))
+
+
 _D = "CAST(timezone('UTC', loaded_at) AS DATE)"
 
 DAILY_LOCATION_STATS_SQL = f"""
@@ -335,3 +353,11 @@ SELECT location_name, timezone('UTC', date_trunc('hour', timezone('UTC', loaded_
        count(*) AS rows, avg(aqi) AS aqi_mean
 FROM aqi_history GROUP BY ALL
 """
+
+POLLUTION_BY_WIND_SQL = """
+WITH u AS (SELECT location_name, pm25, ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW'][CAST(floor((wd + 22.5) / 45) AS INT) % 8 + 1] AS sector
+           FROM aqi_history WHERE pm25 IS NOT NULL AND wd BETWEEN 0 AND 360),
+w AS (SELECT location_name, avg(pm25) AS overall FROM u GROUP BY ALL)
+SELECT location_name, sector, count(*) AS rows, avg(pm25) AS pm25_mean, avg(pm25) / nullif(any_value(overall), 0) AS ratio
+FROM u JOIN w USING (location_name) GROUP BY ALL
+"""

@@ -106,6 +106,33 @@ def pollution_episodes(history: DataFrame, limit: float = 200) -> DataFrame:
     )
 
 
+SERIES_MEASURES = ("aqi", "pm25", "pm10", "h", "t")
+
+
+def hourly_series(history: DataFrame, max_gap: float = 6) -> DataFrame:
+    """Every location's measures at full UTC hours, on the straight line between the loads around each hour.
+
+    A load counts for a measure if it has a value, the mean of all its rows'. An hour takes the value of a load
+    at exactly that time, else the line between the last load before and the first after, if these are at most ``max_gap``
+    hours apart, else NULL. Hours without any measure are left out. Each load fills the hours up to the next one, at
+    most ``max_gap`` of them, so work grows with the loads and not with the time they span.
+    """
+    loads = history.groupBy("location_name", "loaded_at").agg(*(F.avg(m).alias(m) for m in SERIES_MEASURES))
+    values = F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in SERIES_MEASURES))
+    points = loads.select("location_name", F.unix_micros("loaded_at").alias("t0"), F.inline(values)).where("value IS NOT NULL")
+    points = points.select(F.struct("location_name", "measure").alias("series"), "t0", "value")
+    points = with_neighbour(points, "series", "t0", ["value"], "next", bucket_size=LOAD_BUCKET_MICROS)
+    hour, t0, t1 = F.lit(MICROS_PER_HOUR), F.col("t0"), F.col("next_t0")
+    first = F.ceil(t0 / hour)
+    linked = F.coalesce(t1 - t0 <= F.lit(int(max_gap * MICROS_PER_HOUR)), F.lit(False))
+    last = F.when(linked, F.ceil(t1 / hour) - 1).otherwise(F.floor(t0 / hour))
+    hours = points.where(first <= last).select("*", F.explode(F.sequence(first, last)).alias("n"))
+    since = F.col("n") * hour - t0
+    value = F.when(since == 0, F.col("value")).otherwise(F.col("value") + (F.col("next_value") - F.col("value")) * since / (t1 - t0))
+    hours = hours.select("series.*", F.timestamp_micros(F.col("n") * hour).alias("hour"), value.alias("value"))
+    return hours.groupBy("location_name", "hour").agg(*(F.max(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in SERIES_MEASURES))
+
+
 AQI_CHANGE_VS_PREVIOUS_SQL = """
 WITH l AS (SELECT location_name, loaded_at, max(aqi) AS aqi_max FROM aqi_history GROUP BY ALL),
 p AS (SELECT *, lag(loaded_at) OVER w AS prev_ts, lag(aqi_max) OVER w AS prev_aqi_max FROM l
@@ -138,3 +165,15 @@ SELECT location_name, min(loaded_at) AS start_ts, max(loaded_at) AS end_ts, coun
        arg_max(loaded_at, (a, -i)) AS peak_ts, max(loaded_at) = max(newest) AS ongoing
 FROM n WHERE a > 200 GROUP BY location_name, run
 """
+
+HOURLY_SERIES_SQL = """
+WITH p AS (UNPIVOT (SELECT location_name, epoch_us(loaded_at) AS t0, avg(aqi) AS aqi, avg(pm25) AS pm25, avg(pm10) AS pm10, avg(h) AS h, avg(t) AS t
+                    FROM aqi_history GROUP BY ALL) ON aqi, pm25, pm10, h, t INTO NAME measure VALUE v),
+n AS (SELECT *, lead(t0) OVER w AS t1, lead(v) OVER w AS v1 FROM p WINDOW w AS (PARTITION BY location_name, measure ORDER BY t0)),
+e AS (SELECT *, unnest(range((t0 + 3599999999) // 3600000000,
+                             CASE WHEN t1 - t0 <= 21600000000 THEN (t1 + 3599999999) // 3600000000 ELSE t0 // 3600000000 + 1 END)) AS n FROM n),
+x AS (SELECT location_name, measure, n, CASE WHEN n * 3600000000 = t0 THEN v ELSE v + (v1 - v) * (n * 3600000000 - t0) / (t1 - t0) END AS v FROM e)
+SELECT location_name, to_timestamp(n * 3600) AS hour, max(v) FILTER (measure = 'aqi') AS aqi, max(v) FILTER (measure = 'pm25') AS pm25,
+       max(v) FILTER (measure = 'pm10') AS pm10, max(v) FILTER (measure = 'h') AS h, max(v) FILTER (measure = 't') AS t
+FROM x GROUP BY location_name, n
+"""

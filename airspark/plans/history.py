@@ -158,3 +158,11 @@ def suspect_readings(spark: SparkSession, data_dir: str, times: float = 10) -> D
 
 def readings_at_question(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.readings_at_question(chat_turns(spark, data_dir), names.unify_location_names(history(spark, data_dir)))
+
+
+def hourly_series(spark: SparkSession, data_dir: str, max_gap: float = 6) -> DataFrame:
+    return timeseries.hourly_series(history(spark, data_dir), max_gap)
+
+
+def pollution_by_wind(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.pollution_by_wind(history(spark, data_dir))
