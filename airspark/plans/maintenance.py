@@ -95,10 +95,43 @@ def upsert_by_file(hist: DataFrame, files: DataFrame) -> DataFrame:
     return kept.unionByName(fresh)
 
 
-def history_upsert_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applies the landed files to the history as per-file replacements; returns the new table."""
-    out = posixpath.join(work_folder(spark, "upsert"), "aqi_history")
-    return rewrite_table(spark, upsert_by_file(history(spark, data_dir), landed_files(spark, data_dir)), out)
+def upsert_dates(spark: SparkSession, table: str, files: DataFrame, path: str) -> list:
+    """Applies ``upsert_by_file`` to a catalog table of history partitioned by ``date``; returns the dates it rewrote.
+
+    A load's date follows from its time, so the files alone tell which dates they touch, at most as many as there are
+    days. Only these are read and written, to ``path``, a new folder; each is then pointed there in one step. All
+    other dates keep their files, and a run that stops earlier can be repeated.
+    """
+    parsed = snapshots.parse_snapshots(files).where("valid_json")
+    dates = [r[0] for r in parsed.select(utc_date(snapshots.fetch_time()).alias("date")).where("date IS NOT NULL").distinct().collect()]
+    stored = spark.table(table)
+    known = {r[0] for r in stored.select("date").distinct().collect()}
+    rows = stats.with_utc_date(upsert_by_file(stored.where(F.col("date").isin(dates)), files)).where(F.col("date").isin(dates))
+    left = {r[0] for r in rewrite_table(spark, rows.hint("rebalance", "date"), path, ("date",)).select("date").distinct().collect()}
+    for date in dates:
+        partition = f"PARTITION (date = '{date}')"
+        if date not in left:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
+        elif date in known:
+            spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{posixpath.join(path, f'date={date}')}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION '{posixpath.join(path, f'date={date}')}'")
+    spark.catalog.refreshTable(table)
+    return sorted(dates)
+
+
+def history_upsert_by_file(spark: SparkSession, data_dir: str, database: str = "air_quality_files") -> DataFrame:
+    """Lays the history out by date as a table and applies the landed files to it as per-file replacements."""
+    work = work_folder(spark, "upsert")
+    path = posixpath.join(work, "aqi_history")
+    rewrite_table(spark, stats.with_utc_date(history(spark, data_dir)).hint("rebalance", "date"), path, ("date",))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{posixpath.join(work, database)}.db'")
+    table = f"`{database}`.`{HISTORY_VIEW}`"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")  # only its entry in the catalog: the files are not the table's own
+    spark.catalog.createTable(f"{database}.{HISTORY_VIEW}", path, "parquet")
+    spark.catalog.recoverPartitions(table)
+    upsert_dates(spark, table, landed_files(spark, data_dir), posixpath.join(work, "replaced"))
+    return spark.table(table).select(*HISTORY_COLUMNS)
 
 
 def upsert_current(spark: SparkSession, state_path: str, batch: DataFrame, batch_id: int) -> None:

@@ -64,3 +64,37 @@ def test_upsert_by_file_exact(spark):
                                   "file_name string, modified_at timestamp, size_bytes bigint, body string")
     got = sorted((r.location_name, r.loaded_at, r.aqi) for r in maintenance.upsert_by_file(hist, files).collect())
     assert got == [("A", t1, 9.0), ("A", t2, 3.0)]
+
+
+def test_corrected_files_rewrite_only_their_dates(spark):
+    import datetime as dt
+    import json
+
+    from airspark.operators.stats import with_utc_date
+    from airspark.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
+
+    times = [dt.datetime(2024, 1, d, 10) for d in (1, 2, 3, 4)]
+    row = lambda name, ts, aqi: tuple({"location_name": name, "loaded_at": ts, "aqi": aqi}.get(c) for c in HISTORY_COLUMNS)
+    hist = [row("A", times[0], 1.0), row("B", times[0] + dt.timedelta(hours=1), 2.0), row("A", times[1], 3.0), row("A", times[2], 4.0)]
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    maintenance.rewrite_table(spark, with_utc_date(spark.createDataFrame(hist, HISTORY_SCHEMA)), os.path.join(work, "history"), ("date",))
+    spark.sql("DROP TABLE IF EXISTS corrected")
+    spark.catalog.createTable("corrected", os.path.join(work, "history"), "parquet")
+    spark.catalog.recoverPartitions("corrected")
+    files_of = lambda: {r[0]: r[1] for r in spark.table("corrected").selectExpr("date", "_metadata.file_path").collect()}
+    before = files_of()
+
+    # The first day's load is corrected, the third's turns out empty, and the fourth day's is new.
+    def file(ts, *aqi):
+        stations = [{"locationName": "A", "airComponents": [{"sensorName": "aqi", "sensorData": a}]} for a in aqi]
+        body = json.dumps({"snapshot_ts": ts.strftime("%Y-%m-%dT%H:%M:%SZ"), "stateData": stations})
+        return (f"{ts:%Y-%m-%d%H:%M:%S}_.json", ts, len(body), body)
+
+    files = spark.createDataFrame([file(times[0], 9), file(times[2]), file(times[3], 5)], "file_name string, modified_at timestamp, size_bytes bigint, body string")
+    for run in ("first", "again"):
+        dates = maintenance.upsert_dates(spark, "corrected", files, os.path.join(work, run))
+        assert dates == [times[i].date() for i in (0, 2, 3)]
+        found = sorted((r.loaded_at, r.location_name, r.aqi) for r in spark.table("corrected").collect())
+        assert found == [(times[0], "A", 9.0), (times[0] + dt.timedelta(hours=1), "B", 2.0), (times[1], "A", 3.0), (times[3], "A", 5.0)]
+        assert files_of()[times[1].date()] == before[times[1].date()]
+    spark.sql("DROP TABLE corrected")
