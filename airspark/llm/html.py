@@ -17,9 +17,11 @@ from airspark.llm.urls import url_host, url_path
 
 #: Elements whose content is no text.
 RAW = "script|style|noscript|template|title|svg|iframe|object|textarea"
+#: A tag's attributes. Outside quotes a tag ends at the next "<" at the latest, so unclosed tags are read only once.
+_ATTRIBUTES = r"""(?:[^<>"']|"[^"]*"|'[^']*')*+"""
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<",
+    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<({RAW})\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({_ATTRIBUTES})(?:>|(?=<)|\Z)|[^<]+|<",
     re.DOTALL | re.IGNORECASE,
 )
 #: Elements that start and end a block of text.

@@ -211,3 +211,14 @@ def test_articles_inside_marked_wrappers_are_kept(wrapper, main):
     assert html.main_text(*html.page_lines(page), ["Foot"]) == "The text.\nAll of it, to the end."
     assert html.main_text(*html.page_lines(f"<{main}>The text.</{main}>{comments}"), None) == "The text."
     assert html.main_text(*html.page_lines(f"<div>A page without such elements.</div>{comments}"), None) == "A page without such elements."
+
+
+def test_unclosed_tags_take_linear_time():
+    import time
+
+    start = time.monotonic()
+    for broken in ("<a ", "<script ", "<div class='x' <p ", "<b title=\"", "</"):
+        lines, _ = html.page_lines("<p>Before.</p>" + broken * (1_000_000 // len(broken)))
+        assert lines[0] == "Before."
+    assert time.monotonic() - start < 60
+    assert html.page_lines("<div <p>One.</p><p>Two <b>words</p><script src='a<b'>x < y</script><p>End <i")[0] == ["One.", "Two words", "End"]
