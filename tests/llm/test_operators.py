@@ -6,7 +6,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from airspark.llm import html, merkle, mixing, packing, quality, rules, secrets, simhash, toxicity, urls
