@@ -1,11 +1,14 @@
 """Operators on small tables made up for the tests: odd rows, and what each method promises."""
 
 import random
+import re
 import textwrap
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from airspark.llm import html, merkle, mixing, packing, quality, rules, secrets, simhash, toxicity, urls
@@ -213,11 +216,57 @@ def test_articles_inside_marked_wrappers_are_kept(wrapper, main):
 
 
 def test_unclosed_tags_take_linear_time():
-    import time
-
     start = time.monotonic()
     for broken in ("<a ", "<script ", "<div class='x' <p ", "<b title=\"", "</"):
         lines, _ = html.page_lines("<p>Before.</p>" + broken * (1_000_000 // len(broken)))
         assert lines[0] == "Before."
     assert time.monotonic() - start < 60
     assert html.page_lines("<div <p>One.</p><p>Two <b>words</p><script src='a<b'>x < y</script><p>End <i")[0] == ["One.", "Two words", "End"]
+
+
+def secret_spans(text):
+    """All spans that count, each weak part compared with all others."""
+    kinds = {**secrets.SURE, **secrets.WEAK}
+    found = {
+        kind: [(m.start(), i, m.end(), kind) for m in re.finditer(pattern, text, re.ASCII) if not least or len(m[2]) >= least]
+        for i, (kind, (pattern, least)) in enumerate(kinds.items())
+    }
+    needs = {"identifier": ("assign", "hex", "key"), "key": ("access", "identifier", "endpoint"), "endpoint": ("assign", "hex", "key")}
+    meet = lambda a, b, reach: b[0] < a[2] + reach and b[2] > a[0] - reach
+    sure = [x for kind in secrets.SURE for x in found[kind]]
+    weak = [
+        x
+        for kind, needed in needs.items()
+        for x in found[kind]
+        if any(meet(x, y, secrets.REACH) for other in needed for y in found[other])
+        and not any(meet(x, y, 0) and not (kind == "key" and x[2] > y[2]) for y in sure)
+    ]
+    return sorted(sure + weak)
+
+
+def test_linked_parts_match_a_comparison_of_all(spark):
+    # All names, hosts and keys are made up for the test.
+    rng = random.Random(8)
+    parts = ["user_id: mill7", "password: hunter2", "token=abcdefgh12", "password: abcdefgh!x", "host: db.example.org", "AKIA" + "Q7" * 8, "0af3" * 9, "ftp://a:b@c.de/x", "\U0001f511é"]
+    texts = ["".join(rng.choice(parts) + rng.choice([" ", "\n", " so on" * 15, " and then" * 40]) for _ in range(rng.choice([1, 3, 9, 400]))) for _ in range(150)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in secrets.find_secrets(table).collect()}
+    masked = {r.doc_id: r.text for r in secrets.without_secrets(table, "[X]").collect()}
+    for i, text in enumerate(texts):
+        spans = secret_spans(text)
+        assert found[i] == spans
+        at, pieces = 0, []
+        for start, _, end, _ in spans:
+            pieces += [text[at:start], "[X]"] if start >= at else []
+            at = max(at, end)
+        assert masked[i] == "".join(pieces) + text[at:]
+
+
+def test_very_many_secrets_in_one_text_take_linear_time(spark):
+    # Invented keys.
+    text = "".join(f"user_id: u{i} token=abcdefgh{i}\n" for i in range(50_000))
+    start = time.monotonic()
+    table = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    assert secrets.find_secrets(table).select(F.size("spans")).first()[0] == 100_000
+    assert secrets.without_secrets(table).first().text == "[SECRET] [SECRET]\n" * 50_000
+    assert time.monotonic() - start < 60
