@@ -8,14 +8,24 @@ from pyspark.sql import functions as F
 from airspark.llm.common import WORD
 
 SYMBOLS = "#*$%&|<>"
-#: What site notices, licences and menus say; a line of at most ``NOTICE_CHARS`` characters with one of them is boilerplate.
+#: How notices, licences and calls to act begin or end. A line of at most ``NOTICE_CHARS`` characters with one of them is boilerplate.
 NOTICES = (
-    r"(?i)all rights reserved|licensed under|released under|copyright|©|cookie|privacy policy|terms of (?:use|service)|lorem ipsum"
-    r"|enable javascript|sign up|log ?in|subscribe|newsletter|read more|click here"
+    r"(?i)^\W*(?:all rights reserved|©|copyright\W{0,3}(?:©|\(c\)|(?:19|20)\d\d))|all rights reserved\W*$"
+    r"|^\W*(?:\w+\W+){0,4}(?:licensed|released) under\b.*(?:licen[cs]e|\bCC\b|public domain|terms)"
+    r"|^\W*(?:read more|click here|sign up|log ?in|subscribe)\b|\b(?:read more|click here)\W*$"
+    r"|^\W*(?:privacy policy|terms of (?:use|service)|cookie (?:policy|settings))\W*$|lorem ipsum|enable javascript"
+)
+#: What texts may be about as well as notices, so it marks a notice only in a line that also asks something of a visitor.
+TOPICS = r"(?i)\bcookies?\b|privacy policy|terms of (?:use|service)|newsletter"
+REQUESTS = (
+    r"(?i)\b(?:accept|agree|consent|by (?:using|continuing)|(?:we|site|page) uses? cookies|(?:this|our) (?:web)?site|subscribe|sign up"
+    r"|your (?:browser|device|experience|inbox|e-?mail|preferences|settings))\b"
 )
 NOTICE_CHARS = 160
 #: Longest line of a text that is wrapped by line feeds.
 WRAP_CHARS = 100
+#: Lines from which on a run of short ones may be a menu, whatever their length.
+MENU_LINES = 5
 MIN_WORDS = 50
 WINDOW = 3
 
@@ -58,17 +68,19 @@ def passing_lines(lines: Column) -> Column:
 
     Fails for boilerplate, for rows of menu entries or table cells and other lines with a symbol or exclamation mark
     every few words, and for short lines of several words that no punctuation ends, unless their text goes on
-    in the next line.
+    in the next line. In longer runs of such lines the shortest count too, as menus have them.
     """
 
     def noise(line: Column) -> Column:
         length = F.length(line)
         marks = F.regexp_count(line, F.lit(r"[#*$%&|<>!?]"))
-        boilerplate = (length <= NOTICE_CHARS) & F.regexp_like(line, F.lit(NOTICES))
+        asks = F.regexp_like(line, F.lit(TOPICS)) & F.regexp_like(line, F.lit(REQUESTS))
+        boilerplate = (length <= NOTICE_CHARS) & (F.regexp_like(line, F.lit(NOTICES)) | asks)
         return boilerplate | ((marks > 3) & (marks * 25 > length))
 
-    def unended(line: Column) -> Column:
-        return F.length(line).between(20, 80) & open_end(line) & F.contains(line, F.lit(" "))
+    def unended(line: Column, run: Column) -> Column:
+        entry = (F.length(line) >= 20) & F.contains(line, F.lit(" "))
+        return (F.length(line) <= 80) & (entry | (run >= MENU_LINES)) & open_end(line)
 
     def blocks(lines: Column) -> Column:
         """Runs of lines that may be one wrapped text; every other line is a block of its own."""
@@ -82,7 +94,8 @@ def passing_lines(lines: Column) -> Column:
         return bind(bind(F.transform(lines, joins), starts), cut)
 
     def keep(block: Column) -> Column:
-        return F.when(F.exists(block, unended) & ~reads_on(block), F.filter(block, lambda line: ~unended(line))).otherwise(block)
+        entry = lambda line: unended(line, F.size(block))
+        return F.when(F.exists(block, entry) & ~reads_on(block), F.filter(block, lambda line: ~entry(line))).otherwise(block)
 
     # An empty line takes the place of noise, so that a menu does not read on into a notice.
     quiet = F.transform(lines, lambda line: F.when(noise(line), "").otherwise(line))

@@ -270,3 +270,35 @@ def test_very_many_secrets_in_one_text_take_linear_time(spark):
     assert secrets.find_secrets(table).select(F.size("spans")).first()[0] == 100_000
     assert secrets.without_secrets(table).first().text == "[SECRET] [SECRET]\n" * 50_000
     assert time.monotonic() - start < 60
+
+
+def test_texts_about_cookies_or_law_are_kept_and_menus_and_notices_dropped(spark):
+    # Texts, menu entries and notices are made up for the test.
+    recipe = [
+        "These cookies need half an hour and no special tools.",
+        "Beat the butter with the sugar until pale, then add one egg to the cookie dough.",
+        "Stir in the flour and the chopped nuts, and chill the dough until it is firm.",
+        "Cut it into slices as thick as a finger and lay each cookie on a floured tray.",
+        "Bake the cookies for twelve minutes, until their edges turn brown.",
+        "Let every cookie cool on the tray, or it will break when you lift it.",
+    ]
+    law = [
+        "Copyright begins when a work is written down, and no one has to apply for it.",
+        "The owner of the copyright may sell it, lend it or leave it to heirs.",
+        "A copy for private study does not infringe copyright in most countries.",
+        "Courts ask how much was taken before they call a use of a copyright work fair.",
+        "When the copyright has ended, anyone may print the work and sell what they print.",
+    ]
+    menu = [f"{a} {b}" for a in ("Garden", "Kitchen", "Office", "Winter", "Travel") for b in ("tools", "chairs", "lamps", "books", "shoes", "bags", "toys", "sale")]
+    notices = [
+        "We use cookies to improve your experience.",
+        "By using this site you agree to our privacy policy.",
+        "Copyright 2019 Example Press. All rights reserved.",
+        "Subscribe to our newsletter",
+        "This text is licensed under the MIT License.",
+        "Read more",
+    ]
+    texts = [recipe, law, menu, notices * 3 + menu, [*notices[:3], "", *recipe, "", *menu[:12], "", *notices[3:]]]
+    found = {r.doc_id: r for r in rules.judge_documents(spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(texts)], "doc_id int, text string")).collect()}
+    assert [found[i].kept for i in range(5)] == [True, True, False, False, True]
+    assert [found[i].clean_text for i in range(5)] == ["\n".join(x) for x in (recipe, law, [], [], recipe)]
