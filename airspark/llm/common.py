@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -51,27 +52,35 @@ def task_count(df: DataFrame) -> int:
 def ordered_slices(rows: DataFrame, keys: DataFrame, ties: list[str]) -> DataFrame:
     """Cuts ``rows`` into slices of consecutive keys so that neighbours meet without one global sort.
 
-    ``keys`` has the one column to order by, with the same values as that column of ``rows`` and
-    cheap to compute. Every partition of the result holds one slice, sorted by that key and ``ties``, plus
+    The first column of ``keys`` is the one to order by, with the same values as that column of ``rows`` and
+    cheap to compute. A second one may put the rows into a few groups; then each slice gets the nearest rows of each group. Every partition of the result holds one slice, sorted by that key and ``ties``, plus
     copies (``own`` is false) of the rows with the last key before it and the first key after it. So each own
     row finds both its neighbours in its partition, whichever slice they belong to. Keys must not
-    be null. Only the first and last key of each slice reach the driver: one row a partition. Rows of
+    be null. Only the first and last key of each slice, and of each group in it, reach the driver. Rows of
     one key stay in one slice.
     """
-    (key,) = keys.columns
+    key, *group = keys.columns
     keys = keys.repartitionByRange(task_count(rows), key)
-    edges = sorted(
-        (r["low"], r["high"])
-        for r in keys.groupBy(F.spark_partition_id().alias("p")).agg(F.min(key).alias("low"), F.max(key).alias("high")).collect()
-    )
-    lows, highs = [x[0] for x in edges], [x[1] for x in edges]
+    edges: dict[int, dict] = defaultdict(dict)
+    for p, *kind, low, high in keys.groupBy(F.spark_partition_id().alias("p"), *group).agg(F.min(key), F.max(key)).collect():
+        edges[p][tuple(kind)] = (low, high)
+    parts = sorted(edges.values(), key=lambda part: min(part.values()))
+    lows = [min(part.values())[0] for part in parts]
+    borders: dict = defaultdict(set)
+    for order, end in ((range(len(parts)), 1), (reversed(range(len(parts))), 0)):
+        nearest: dict = {}
+        for at in order:
+            for k in nearest.values():
+                borders[k].add(at)
+            nearest |= {kind: ends[end] for kind, ends in parts[at].items()}
+    copies = {k: sorted(at) for k, at in borders.items()}
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             take, slices, own = [], [], []
             for i, k in enumerate(batch.column(batch.schema.get_field_index(key)).to_pylist()):
                 at = bisect_right(lows, k) - 1
-                near = [at] + [at - 1] * (at > 0 and k == lows[at]) + [at + 1] * (at + 1 < len(lows) and k == highs[at])
+                near = [at, *copies.get(k, ())]
                 take += [i] * len(near)
                 slices += near
                 own += [n == at for n in near]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -42,6 +42,12 @@ _MARKED = re.compile(
 MOST_NESTED = 30
 #: What the markup says of a line.
 OPEN, BODY, OUTSIDE = "?", "+", "-"
+#: Share of common text from which pages are near copies.
+SAME_TEXT = 0.8
+#: Pages of different texts that each slice of pages gets from before and after it.
+CONTEXTS = 4
+#: Stands between host, path and id where pages are put in order.
+SEPARATOR = "\u0001"
 
 
 def page_lines(page: str | None) -> tuple[list[str], str]:
@@ -151,25 +157,56 @@ def shared_lines(one: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[str], marks: str, neighbour: list[str] | None) -> str:
+def near_copies(one: list[str], other: list[str]) -> bool:
+    """Whether two pages hold the same text: the same lines, or 0.8 of all runs of five words in lines of both.
+
+    Menus hardly have such runs, so pages with the same menu and different texts are no copies.
+    """
+    runs = lambda lines: sum(max(0, line.count(" ") - 3) for line in lines)
+    mine, theirs = set(one), set(other)
+    return one == other or runs(mine & theirs) > 0 and runs(mine & theirs) >= SAME_TEXT * runs(mine | theirs)
+
+
+class Behind:
+    """The pages behind a sweep through a host's pages: the last one, copies left out, and the last that is no near copy of it."""
+
+    def __init__(self) -> None:
+        self.last = self.earlier = None
+
+    def compare(self, place: str, lines: list[str], marks: str) -> tuple[int, list[int]]:
+        """Length of the common start of the URLs and places of the shared lines, for the nearest page that is no near copy; or -1."""
+        host = place.partition(SEPARATOR)[0]
+        if not host or self.last and self.last[0].partition(SEPARATOR)[0] != host:
+            self.last = self.earlier = None
+        copy = self.last and near_copies(self.last[1], lines)
+        other = self.earlier if copy else self.last
+        if not copy and host:
+            self.earlier, self.last = self.last, (place, lines)
+        if not other or copy and near_copies(other[1], lines):
+            return -1, []
+        return len(commonprefix([other[0], place])), sorted(shared_lines(lines, other[1])) if OPEN in marks else []
+
+
+def main_text(lines: list[str], marks: str, shared: Collection[int]) -> str:
     """The lines that are text of this page alone, joined by line feeds.
 
-    Lines that the neighbour has too belong to the site, unless the markup puts them into an article:
-    articles may quote the same passage. Menus and the like that change from page to page go by their marks.
+    Lines at the places ``shared``, which another page has too, belong to the site, unless the markup puts them into an
+    article: articles may quote the same passage. Menus and the like that change from page to page go by their marks.
     """
-    shared = shared_lines(lines, neighbour) if neighbour and OPEN in marks else ()
     return "\n".join(x for i, (x, mark) in enumerate(zip(lines, marks, strict=True)) if mark == BODY or mark == OPEN and i not in shared)
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
     """(page_id, url, text) for every page: its text without what it shares with the nearest page of its host.
 
-    Pages are ordered by host and path; of the pages before and after, that with the longer common path is the
-    nearest, copies of the same lines excepted. Pages without a URL or alone on their host are judged by
-    their markup only. A null or empty page gives an empty text; repeated rows come back as often as they occur.
+    Pages are ordered by host, path and id, and swept once in each direction. Of the pages before and after, that with the longer
+    common path is the nearest; copies and near copies, such as print versions, are passed over, as they share the text
+    too. Pages without a URL, or without any other text near them on their host, are judged by their markup only. A null or
+    empty page gives an empty text; repeated rows come back as often as they occur.
     """
-    place = F.concat_ws("\u0001", url_host(F.col(url_column)), url_path(F.col(url_column)))
-    rows = pages.select(place.alias("place"), F.col(id_column).cast("bigint").alias("page_id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
+    page_id = F.col(id_column).cast("bigint")
+    place = F.concat_ws(SEPARATOR, url_host(F.col(url_column)), url_path(F.col(url_column)), page_id.cast("string"))
+    rows = pages.select(place.alias("place"), page_id.alias("page_id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,29 +214,28 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
             lines, marks = pa.array([x for x, _ in found], pa.list_(pa.string())), pa.array([m for _, m in found], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], lines, marks], names=["place", "page_id", "url", "lines", "marks"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = here = None
+    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        behind = Behind()
+        for batch in batches:
+            found = [behind.compare(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("place", "lines", "marks")), strict=True)]
+            near, shared = pa.array([n for n, _ in found], pa.int32()), pa.array([x for _, x in found], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], near, shared], names=[*batch.schema.names[1:], "near", "shared"])
+
+    def backward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        behind = Behind()
         for batch in batches:
-            out = []
-            for after in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
-                if here and here[0]:
-                    out.append(text_of(before, here, after))
-                before, here = here, after
-            yield as_batch(out)
-        if here and here[0]:
-            yield as_batch([text_of(before, here, None)])
-
-    def text_of(before: tuple | None, here: tuple, after: tuple | None) -> tuple:
-        _, place, page_id, url, lines, marks = here
-        host = place.partition("\u0001")[0]
-        near = [x for x in (before, after) if host and x and x[1].partition("\u0001")[0] == host and x[4] != lines]
-        nearest = max(near, key=lambda x: len(commonprefix([x[1], place])), default=None)
-        return page_id, url, main_text(lines, marks, nearest and nearest[4])
-
-    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-        columns = zip(*rows, strict=True) if rows else ((), (), ())
-        types = (pa.int64(), pa.string(), pa.string())
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["page_id", "url", "text"])
+            texts = []
+            for place, lines, marks, near, shared in zip(*(batch.column(c).to_pylist() for c in ("place", "lines", "marks", "near", "shared")), strict=True):
+                after, shared_after = behind.compare(place, lines, marks)
+                texts.append(main_text(lines, marks, set(shared_after if after > near else shared)))
+            found = pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
+            yield found.filter(batch.column("own"))
 
     parsed = rows.mapInArrow(parse, "place string, page_id bigint, url string, lines array<string>, marks string")
-    return ordered_slices(parsed, rows.select("place"), ["page_id", "marks"]).mapInArrow(compare, "page_id bigint, url string, text string")
+    # Copies have the same longest piece of text. So a slice that holds nothing but copies still gets another page to compare with.
+    longest = F.array_max(F.transform(F.split("html", "<"), lambda x: F.struct(F.length(x), x)))
+    keys = rows.select("place", F.pmod(F.xxhash64(longest), F.lit(CONTEXTS)).alias("text_group"))
+    swept = ordered_slices(parsed, keys, ["marks"]).mapInArrow(
+        forward, "own boolean, place string, page_id bigint, url string, lines array<string>, marks string, near int, shared array<int>"
+    )
+    return swept.sortWithinPartitions(F.desc("place"), F.desc("marks")).mapInArrow(backward, "page_id bigint, url string, text string")

@@ -210,9 +210,10 @@ def test_long_white_space_and_added_tokens_are_encoded(tokenizer_dir):
 def test_articles_inside_marked_wrappers_are_kept(wrapper, main):
     comments = '<div class="comments"><article>First comment.</article></div>'
     page = f"<{wrapper}><nav>Menu</nav><{main}><p>The text.<p>All of it, to the end.</{main}>{comments}<p>Below</{wrapper.split()[0]}><p>Foot"
-    assert html.main_text(*html.page_lines(page), ["Foot"]) == "The text.\nAll of it, to the end."
-    assert html.main_text(*html.page_lines(f"<{main}>The text.</{main}>{comments}"), None) == "The text."
-    assert html.main_text(*html.page_lines(f"<div>A page without such elements.</div>{comments}"), None) == "A page without such elements."
+    lines, marks = html.page_lines(page)
+    assert html.main_text(lines, marks, {lines.index("Foot")}) == "The text.\nAll of it, to the end."
+    assert html.main_text(*html.page_lines(f"<{main}>The text.</{main}>{comments}"), ()) == "The text."
+    assert html.main_text(*html.page_lines(f"<div>A page without such elements.</div>{comments}"), ()) == "A page without such elements."
 
 
 def test_unclosed_tags_take_linear_time():
@@ -302,3 +303,18 @@ def test_texts_about_cookies_or_law_are_kept_and_menus_and_notices_dropped(spark
     found = {r.doc_id: r for r in rules.judge_documents(spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(texts)], "doc_id int, text string")).collect()}
     assert [found[i].kept for i in range(5)] == [True, True, False, False, True]
     assert [found[i].clean_text for i in range(5)] == ["\n".join(x) for x in (recipe, law, [], [], recipe)]
+
+
+def test_copies_and_print_versions_are_compared_with_another_page(spark):
+    # Pages are made up for the test.
+    story = lambda name: "".join(f"<p>{name} went to town on day {i} and came back with {i} new boats for the harbour.</p>" for i in range(9))
+    page = lambda name, extra="": f"<div>Site name</div><div>Boats</div>{extra}{story(name)}<div>Imprint</div>"
+    text = lambda name: "\n".join(re.findall("<p>(.*?)</p>", story(name)))
+    rows = [(i, f"http://x.org/a/{i}", page("Ann")) for i in range(4)] + [(4, "http://x.org/a/4", page("Ben"))]
+    rows += [(5, "http://x.org/a/4/print", page("Ben", "<div>Printed today</div>")), (6, "http://x.org/b", page("Cem")), (None, "http://x.org/b", page("Cem"))]
+    rows += [(10 + i, f"http://y.org/index.php?id={i}", page(f"N{i // 3}")) for i in range(60)]
+    table = spark.createDataFrame([(*r, "x") for r in rows], "page_id bigint, url string, html string, text string")
+    found = {r.page_id: r.text for r in html.extract_main_text(table).collect()}
+    assert [found[i] for i in range(5)] == [text("Ann")] * 4 + [text("Ben")]
+    assert found[5] == "Printed today\n" + text("Ben") and found[6] == found[None] == text("Cem")
+    assert [found[10 + i] for i in range(60)] == [text(f"N{i // 3}") for i in range(60)]
