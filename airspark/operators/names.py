@@ -31,13 +31,15 @@ def spellings(history: DataFrame) -> DataFrame:
     return names.join(chosen, "key").select("stored", F.col("best.name").alias("spelling"))
 
 
-def unify_location_names(history: DataFrame) -> DataFrame:
+def unify_location_names(history: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """All rows with their location's one spelling; ``stored_name`` keeps the name as it was.
 
-    Rows that have a ``stored_name`` from an earlier run keep it.
+    Rows that have a ``stored_name`` from an earlier run keep it. ``chosen`` are the history's ``spellings``, if the caller
+    has stored them because it reads the result more than once.
     """
     as_it_was = F.coalesce(*[c for c in (STORED_NAME,) if c in history.columns], "location_name")
-    named = history.withColumn(STORED_NAME, as_it_was).join(spellings(history), F.col("location_name") == F.col("stored"))
+    chosen = spellings(history) if chosen is None else chosen
+    named = history.withColumn(STORED_NAME, as_it_was).join(chosen, F.col("location_name") == F.col("stored"))
     return named.withColumn("location_name", F.col("spelling")).select(*HISTORY_COLUMNS, STORED_NAME)
 
 

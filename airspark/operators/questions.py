@@ -11,6 +11,7 @@ from airspark.operators.chat import distinct_turns
 from airspark.operators.current import LEVEL_SQL, MEASURES
 from airspark.operators.names import UNIFY_LOCATION_NAMES_SQL
 from airspark.operators.timeseries import LOAD_BUCKET_MICROS
+from airspark.session import stored
 
 # Characters from a name's start by which texts that may contain it are found.
 GRAM = 8
@@ -43,10 +44,12 @@ def readings_at_question(turns: DataFrame, history: DataFrame) -> DataFrame:
 
     A load's conditions are what the location's report would have shown then: of its rows the first in
     descending order of the five measures, NULLs as 0. Loads after the question play no part. Questions from before the
-    location's first load keep a row without conditions.
+    location's first load keep a row without conditions. Locations and questions are stored once: the steps after them
+    read both several times, and each time would send the same small tables through the driver again.
     """
     asked = distinct_turns(turns).where(F.col("role") == "user").select("conv_id", "turn", "content", "sent_at")
-    asked = named_locations(asked, "content", history.select(F.col("location_name").alias("Location")).distinct()).drop("content")
+    places = stored(history.select(F.col("location_name").alias("Location")).distinct(), "places")
+    asked = stored(named_locations(asked, "content", places).drop("content"), "asked")
     filled = [F.coalesce(c, F.lit(0.0)).alias(m) for c, m in zip(("aqi", "pm25", "pm10", "h", "t"), MEASURES, strict=True)]
     loads = history.groupBy(F.col("location_name").alias("Location"), "loaded_at").agg(F.max(F.struct(*filled)).alias("best"))
     loads = loads.select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airspark.operators import approx, current, names, profile, questions, record, stats, timeseries
+from airspark.session import stored
 from airspark.sources.tables import chat_turns, history
 
 # Example parameters the report jobs use when run without arguments.
@@ -157,7 +158,9 @@ def suspect_readings(spark: SparkSession, data_dir: str, times: float = 10) -> D
 
 
 def readings_at_question(spark: SparkSession, data_dir: str) -> DataFrame:
-    return questions.readings_at_question(chat_turns(spark, data_dir), names.unify_location_names(history(spark, data_dir)))
+    rows = history(spark, data_dir)
+    chosen = stored(names.spellings(rows), "spellings")  # else every use of the history would work them out anew
+    return questions.readings_at_question(chat_turns(spark, data_dir), names.unify_location_names(rows, chosen))
 
 
 def hourly_series(spark: SparkSession, data_dir: str, max_gap: float = 6) -> DataFrame:
