@@ -16,6 +16,8 @@ from airspark.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, hours_betw
 
 # Load times are bucketed by week for previous-load lookups.
 LOAD_BUCKET_MICROS = 7 * MICROS_PER_DAY
+# Trailing windows are computed for so many window lengths at a time.
+WINDOWS_A_BUCKET = 7
 
 
 def load_maxima(history: DataFrame) -> DataFrame:
@@ -44,23 +46,28 @@ def aqi_change_vs_previous(history: DataFrame) -> DataFrame:
 def rolling_24h_aqi(history: DataFrame, hours: float = 24) -> DataFrame:
     """Rows and mean index over the trailing window ``(ts - hours, ts]`` at each load time.
 
-    Per-load partial sums and counts are added over a range frame on the load time in
+    Per-load sums and counts are added over a range frame on the load time in
     microseconds, so the mean is exact over all rows in the window, repeats included.
-    Loads are bucketed by the window length; each bucket's frame also sees a copy of the
-    bucket before it, which holds every earlier load a window can reach.
+    Loads are bucketed by ``WINDOWS_A_BUCKET`` window lengths. A row also goes to the next bucket if
+    windows there reach back to it, so the rows are read once and few of them are copied. Both the sums per
+    load and the frames work on whole buckets, so the rows are shuffled once.
     """
     span = int(hours * MICROS_PER_HOUR)
-    loads = history.groupBy("location_name", "loaded_at").agg(
+
+    def bucket(t):
+        return F.floor(t / F.lit(span * WINDOWS_A_BUCKET))
+
+    timed = history.select("location_name", "loaded_at", "aqi", F.unix_micros("loaded_at").alias("_t"))
+    reached = F.array_distinct(F.array(bucket(F.col("_t")), bucket(F.col("_t") + (span - 1))))
+    rows = timed.withColumn("_bucket", F.explode(reached)).repartition("location_name", "_bucket")
+    loads = rows.groupBy("location_name", "_bucket", "loaded_at", "_t").agg(
         F.count(F.lit(1)).alias("n"), F.sum("aqi").alias("s"), F.count("aqi").alias("c")
-    ).withColumn("_t", F.unix_micros(F.col("loaded_at")))
-    bucket = F.floor(F.col("_t") / F.lit(span))
-    own = loads.withColumn("_bucket", bucket).withColumn("_own", F.lit(True))
-    halo = loads.withColumn("_bucket", bucket + 1).withColumn("_own", F.lit(False))
+    )
     frame = Window.partitionBy("location_name", "_bucket").orderBy("_t").rangeBetween(-span + 1, 0)
-    return own.unionByName(halo).select(
+    return loads.select(
         "location_name",
         "loaded_at",
-        "_own",
+        F.col("_bucket").eqNullSafe(bucket(F.col("_t"))).alias("_own"),
         F.sum("n").over(frame).alias("rows_in_window"),
         (F.sum("s").over(frame) / F.sum("c").over(frame)).alias("aqi_mean_24h"),
     ).where("_own").drop("_own")

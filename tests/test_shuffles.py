@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
+from airspark.operators import timeseries
 from airspark.plans import history as jobs
+from airspark.sources.tables import history
 
 
 def plan_of(df) -> str:
@@ -15,3 +17,8 @@ def plan_of(df) -> str:
 def test_locations_are_not_worked_out_again_for_each_use(spark, sf_tiny):
     plan = plan_of(jobs.readings_at_question(spark, sf_tiny))
     assert len(re.findall(r"\w+Join\b", plan)) <= 3, plan
+
+
+def test_trailing_means_shuffle_the_history_once(spark, sf_tiny):
+    plan = plan_of(timeseries.rolling_24h_aqi(history(spark, sf_tiny)))
+    assert plan.count("Exchange") == 1 and plan.count("Scan parquet") == 1, plan
