@@ -88,11 +88,20 @@ def upsert_by_file(hist: DataFrame, files: DataFrame) -> DataFrame:
     A load is identified by its time: rows whose ``loaded_at`` equals a file's fetch time
     are that file's earlier rows, also if it yields none now. All other rows are untouched.
     """
+    kept, fresh = _kept_and_fresh(hist, files)
+    return kept.unionByName(fresh)
+
+
+def _kept_and_fresh(hist: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of other loads, where they are, and the files' own rows.
+
+    The replaced load times, one for each file at most, go to every task, so the history itself is not shuffled.
+    """
     parsed = snapshots.parse_snapshots(files)
     fresh = snapshots.flatten_snapshots(parsed).select(*HISTORY_COLUMNS)
     replaced = parsed.where("valid_json").select(snapshots.fetch_time().alias("loaded_at")).distinct()
-    kept = hist.select(*HISTORY_COLUMNS).join(replaced, "loaded_at", "left_anti").select(*HISTORY_COLUMNS)
-    return kept.unionByName(fresh)
+    kept = hist.select(*HISTORY_COLUMNS).join(F.broadcast(replaced), "loaded_at", "left_anti").select(*HISTORY_COLUMNS)
+    return kept, fresh
 
 
 def upsert_dates(spark: SparkSession, table: str, files: DataFrame, path: str) -> list:
@@ -100,14 +109,16 @@ def upsert_dates(spark: SparkSession, table: str, files: DataFrame, path: str) -
 
     A load's date follows from its time, so the files alone tell which dates they touch, at most as many as there are
     days. Only these are read and written, to ``path``, a new folder; each is then pointed there in one step. All
-    other dates keep their files, and a run that stops earlier can be repeated.
+    other dates keep their files, and a run that stops earlier can be repeated. Stored rows of a date already lie together,
+    so only the files' rows are gathered by date.
     """
     parsed = snapshots.parse_snapshots(files).where("valid_json")
     dates = [r[0] for r in parsed.select(utc_date(snapshots.fetch_time()).alias("date")).where("date IS NOT NULL").distinct().collect()]
     stored = spark.table(table)
     known = {r[0] for r in stored.select("date").distinct().collect()}
-    rows = stats.with_utc_date(upsert_by_file(stored.where(F.col("date").isin(dates)), files)).where(F.col("date").isin(dates))
-    left = {r[0] for r in rewrite_table(spark, rows.hint("rebalance", "date"), path, ("date",)).select("date").distinct().collect()}
+    kept, fresh = map(stats.with_utc_date, _kept_and_fresh(stored.where(F.col("date").isin(dates)), files))
+    rows = kept.unionByName(fresh.hint("rebalance", "date")).where(F.col("date").isin(dates))
+    left = {r[0] for r in rewrite_table(spark, rows, path, ("date",)).select("date").distinct().collect()}
     for date in dates:
         partition = f"PARTITION (date = '{date}')"
         if date not in left:

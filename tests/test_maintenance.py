@@ -98,3 +98,12 @@ def test_corrected_files_rewrite_only_their_dates(spark):
         assert found == [(times[0], "A", 9.0), (times[0] + dt.timedelta(hours=1), "B", 2.0), (times[1], "A", 3.0), (times[3], "A", 5.0)]
         assert files_of()[times[1].date()] == before[times[1].date()]
     spark.sql("DROP TABLE corrected")
+
+
+def test_replaced_loads_are_found_without_shuffling_the_history(spark, sf_tiny):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        plan = maintenance.upsert_by_file(history(spark, sf_tiny), landed_files(spark, sf_tiny))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
