@@ -200,11 +200,11 @@ def location_history(history: DataFrame, location: str) -> DataFrame:
 def duplicate_history_rows(history: DataFrame) -> DataFrame:
     """Distinct rows stored two or more times, with their number of copies.
 
-    Grouping on all 24 columns treats NULL as equal to NULL; the count is partial, so a
-    group of copies holding many rows is combined inside each task.
+    Grouping on all 24 columns treats NULL as equal to NULL. Hardly any rows are equal, so counting
+    within each part of the input first would only fill memory; copies are brought together before.
     """
     cols = list(HISTORY_COLUMNS)
-    return history.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    return history.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def distinct_history(history: DataFrame) -> DataFrame:
