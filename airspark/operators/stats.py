@@ -208,8 +208,8 @@ def duplicate_history_rows(history: DataFrame) -> DataFrame:
 
 
 def distinct_history(history: DataFrame) -> DataFrame:
-    """The history without exact repeated rows."""
-    return history.select(*HISTORY_COLUMNS).distinct()
+    """The history without exact repeated rows; copies are brought together first, as in ``duplicate_history_rows``."""
+    return history.select(*HISTORY_COLUMNS).repartition(*HISTORY_COLUMNS).distinct()
 
 
 def with_utc_date(history: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def test_trailing_means_shuffle_the_history_once(spark, sf_tiny):
 
 
 def test_copies_meet_before_they_are_counted(spark, sf_tiny):
-    for find in (stats.duplicate_history_rows,):
+    for find in (stats.duplicate_history_rows, stats.distinct_history):
         plan = plan_of(find(history(spark, sf_tiny)))
         assert plan.count("Exchange") == 1, plan
         assert "Aggregate" not in plan[plan.index("Exchange"):], plan
