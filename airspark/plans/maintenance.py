@@ -164,22 +164,22 @@ def refresh_record(spark: SparkSession, store: str, batch: DataFrame, batch_id:
 
     The accumulated history is partitioned by (date, batch), so re-adding a batch replaces
     its own partitions; the record is partitioned by date and only touched dates are
-    overwritten, from all rows seen so far for those dates. Writes are not clustered by
-    date, so a date holding a large share of a batch is still written by many tasks. The
+    overwritten, from all rows seen so far for those dates. Rows of a date meet in a few tasks before
+    they are written, as otherwise each task would leave a file for every date; a large date is still split. The
     touched dates are collected to the driver to prune partitions; they are bounded by the
     days one batch spans.
     """
     seen = posixpath.join(store, "history")
     record = posixpath.join(store, "record")
     dated = batch.select(*HISTORY_COLUMNS).withColumn("date", utc_date(F.col("loaded_at")))
-    dated.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
+    dated.withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", "date").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("date", "batch_id").parquet(seen)
     touched = [r[0] for r in dated.select("date").distinct().collect()]
     if not touched:
         return
     rows = read_all(spark, seen).where(F.col("date").isin(touched))
-    record_rows(rows).distinct().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    record_rows(rows).distinct().hint("rebalance", "Date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "Date"
     ).parquet(record)
 

@@ -107,3 +107,10 @@ def test_replaced_loads_are_found_without_shuffling_the_history(spark, sf_tiny):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_batch_leaves_few_files_for_each_date(spark, sf_tiny, tmp_path):
+    rows = history(spark, sf_tiny).repartition(6)
+    maintenance.refresh_record(spark, str(tmp_path), rows, 0)
+    files = [str(f.parent) for f in (tmp_path / "history").rglob("*.parquet")]
+    assert len(files) == len(set(files))
