@@ -14,6 +14,8 @@ BLOCK_FENCE = r"(?s)```sql\n(.*?)\n```"
 _LEAD_WORD = r"^[\s(]*([A-Za-z]+)"
 # A literal after a type's name, or an interval.
 _TYPED_LITERAL = r"(?i)\b(?:date|time|timestamp|timestamp_ntz|timestamp_ltz|x)\s*'|\binterval\b"
+# A text literal; a doubled quote inside stands for one.
+_TEXT_LITERAL = r"'((?:[^']++|'')*+)'"
 # Statements that can only be queries start with one of these words (or a parenthesis).
 QUERY_LEAD_WORDS = ("SELECT", "WITH", "VALUES", "FROM")
 
@@ -45,6 +47,10 @@ def may_be_query(statement: Column) -> Column:
     return lead.isin(list(QUERY_LEAD_WORDS)) | statement.rlike(r"^[\s(]*(--|/\*)")
 
 
+def _plain(statement: Column) -> Column:
+    return ~statement.rlike(r"[\\`\"]|--|/\*") & ~statement.rlike(_TYPED_LITERAL)
+
+
 def statement_shape(statement: Column) -> Column:
     """The statement with literals emptied and white space reduced, for parse checks.
 
@@ -54,7 +60,17 @@ def statement_shape(statement: Column) -> Column:
     backslashes, backticks, double quotes or comments keep their full text. So do those with a literal
     of a named type, such as ``DATE '2024-05-01'``, or an interval: these parse only if their text fits.
     """
-    plain = ~statement.rlike(r"[\\`\"]|--|/\*") & ~statement.rlike(_TYPED_LITERAL)
+    plain = _plain(statement)
     shape = F.regexp_replace(F.regexp_replace(statement, r"'[^']*'", "''"), r"\b[0-9]+\b", "0")
     return F.when(plain, F.regexp_replace(shape, r"\s+", " ")).otherwise(statement)
 
+
+def text_template(statement: Column) -> Column:
+    """The statement with its text literals emptied; NULL if it has none or its quotes may mean something else."""
+    plain = _plain(statement) & statement.contains("'") & ~F.regexp_replace(statement, _TEXT_LITERAL, "''").rlike(r"\w'")
+    return F.when(plain, F.regexp_replace(statement, _TEXT_LITERAL, "''"))
+
+
+def text_values(statement: Column) -> Column:
+    """The texts that :func:`text_template` takes out, in order."""
+    return F.transform(F.regexp_extract_all(statement, F.lit(_TEXT_LITERAL), 1), lambda t: F.replace(t, F.lit("''"), F.lit("'")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
@@ -19,12 +20,18 @@ from airspark.functions.sqltext import (
     sql_blocks,
     statement_shape,
     statement_text,
+    text_template,
+    text_values,
 )
 from airspark.functions.neighbours import with_neighbour
 from airspark.functions.times import seconds_between
-from airspark.session import work_folder
+from airspark.session import stored, work_folder
 
 PARSE_THREADS = 8
+# So few statements are run one by one if they fail together.
+FEW_STATEMENTS = 16
+# Rows are counted or placed within one statement's result, which a join of many statements does not keep apart.
+_COUNTS_ROWS = r"(?i)\b(?:limit|offset|fetch|over|tablesample)\b"
 # Verdicts and errors go to storage in parts of this many.
 PART_ROWS = 5000
 # How Spark prints the tables of a parsed statement, and the names it defines in WITH.
@@ -240,10 +247,74 @@ def answer_rows(spark: SparkSession, key: str, statement: str) -> tuple[DataFram
     return df.select(F.to_json(F.struct(*cols)).alias("answer"), F.lit(key).alias("_key")), None
 
 
+def _match_first(spark: SparkSession, query: str, texts: str) -> str:
+    """Lets ``FROM table WHERE column LIKE text`` look up the column's matching values, found once, instead of matching every row."""
+
+    def looked_up(found: re.Match) -> str:
+        table, column, like, text = found.groups()
+        try:
+            values = spark.table(table).select(F.col(column).alias("_value")).distinct()
+        except AnalysisException:
+            return found[0]  # a name that the statement itself defines
+        patterns = spark.table(texts).select(F.col(text).alias("_text")).distinct().repartition(spark.sparkContext.defaultParallelism)
+        pairs = f"{texts}{text}"
+        stored(patterns.join(F.broadcast(values), F.expr(f"_value {like} _text")), "matches").createOrReplaceTempView(pairs)
+        matching = f"SELECT r.* FROM {table} r JOIN {pairs} m ON r.{column} = m._value WHERE m._text = {texts}.{text}"
+        return f"FROM ({matching}) AS {table}"
+
+    ends = r"(?=\s*(?:$|\)|GROUP\s+BY\b|HAVING\b|ORDER\s+BY\b|LIMIT\b))"
+    return re.sub(rf"(?i)\bFROM\s+(\w+)\s+WHERE\s+(\w+)\s+(I?LIKE)\s+{texts}\.(_text\d+){ends}", looked_up, query)
+
+
+def answer_together(spark: SparkSession, statements: DataFrame, template: str, sample: str) -> DataFrame | None:
+    """The answers of all ``statements`` of one template, from one join of their texts with what the template reads.
+
+    None if the template means something else, or nothing, once its texts are columns; ``sample`` is one of the statements.
+    """
+    first, *rest = template.split("''")
+    texts = f"chat_texts_{uuid.uuid4().hex}"
+    statements.select("_key", *(F.col("_texts")[i].alias(f"_text{i}") for i in range(len(rest)))).createOrReplaceTempView(texts)
+    query = first + "".join(f"{texts}._text{i}{part}" for i, part in enumerate(rest))
+    try:
+        expected = spark.sql(wrap_statement(sample)).schema
+        found = spark.sql(f"SELECT q.* FROM {texts}, LATERAL (\n{query}\n) AS q").schema
+        if [(f.name, f.dataType) for f in found] != [(f.name, f.dataType) for f in expected]:
+            return None
+        query = _match_first(spark, query, texts)
+        return spark.sql(f"SELECT to_json(struct(q.*)) AS answer, {texts}._key FROM {texts}, LATERAL (\n{query}\n) AS q")
+    except AnalysisException:
+        return None
+
+
+def _answer_templates(spark: SparkSession, texts: DataFrame, answers_path: str, done_path: str) -> None:
+    """Answers statements that differ only in their texts together; the keys of those answered go to ``done_path``.
+
+    If a text makes its template fail, the statements are split by their keys until few are left with it.
+    """
+    alike = texts.where(~F.col("_template").rlike(_COUNTS_ROWS)).groupBy("_template").agg(F.count(F.lit(1)).alias("n"), F.min("_stmt").alias("sample"))
+    parts = ((r["_template"], r["sample"], "") for r in alike.where("n > 1").toLocalIterator())
+    for part in parts:
+        waiting = [part]
+        while waiting:
+            template, sample, prefix = waiting.pop()
+            statements = texts.where((F.col("_template") == template) & F.col("_key").startswith(prefix))
+            answers = answer_together(spark, statements, template, sample)
+            if answers is None:
+                break
+            try:
+                answers.write.mode("append").parquet(answers_path)
+                statements.select("_key").write.mode("append").parquet(done_path)
+            except PySparkException:
+                digits = statements.groupBy(F.substring("_key", 1, len(prefix) + 1).alias("prefix")).count()
+                waiting += [(template, sample, r["prefix"]) for r in digits.where(F.col("count") > FEW_STATEMENTS).collect()]
+
+
 def chat_answers(spark: SparkSession, screened: DataFrame, out_path: str, chunk: int = 64) -> DataFrame:
     """Run each distinct accepted statement once over the registered views; answers per block.
 
-    Every statement needs planning by the driver, so the distinct accepted texts stream
+    Statements that differ only in their text literals are answered together, by one join for each template,
+    unless they limit or number rows.
+    Every other statement needs planning by the driver, so these distinct texts stream
     there; their results are unioned in chunks and appended to ``out_path``, so no plan
     grows with the number of statements. A chunk that fails at run time is retried one
     statement at a time. Blocks whose statement fails keep one row with ``error`` set;
@@ -252,10 +323,15 @@ def chat_answers(spark: SparkSession, screened: DataFrame, out_path: str, chunk:
     accepted = screened.where("accepted").withColumn("_stmt", statement_text(F.col("sql"))).withColumn(
         "_key", F.sha2(F.col("_stmt"), 256)
     )
-    texts = accepted.select("_key", "_stmt").dropDuplicates(["_key"])
+    stmt = F.col("_stmt")
+    distinct = accepted.select("_key", "_stmt").dropDuplicates(["_key"])
+    texts = stored(distinct.select("_key", "_stmt", text_template(stmt).alias("_template"), text_values(stmt).alias("_texts")), "statements")
     schema = T.StructType([T.StructField("answer", T.StringType()), T.StructField("_key", T.StringType())])
-    answers_path, errors_path = out_path + "/answers", out_path + "/errors"
+    answers_path, errors_path, done_path = out_path + "/answers", out_path + "/errors", out_path + "/together"
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(answers_path)
+    spark.createDataFrame([], "_key string").write.mode("overwrite").parquet(done_path)
+    _answer_templates(spark, texts, answers_path, done_path)
+    single = texts.select("_key", "_stmt").join(spark.read.parquet(done_path), "_key", "left_anti")
     errors: list[tuple[str, str]] = []
 
     def plan(row):
@@ -264,7 +340,7 @@ def chat_answers(spark: SparkSession, screened: DataFrame, out_path: str, chunk:
 
     batch: list = []
     with ThreadPoolExecutor(PARSE_THREADS) as pool:
-        for key, frame, err in pool.map(plan, texts.toLocalIterator(prefetchPartitions=True)):
+        for key, frame, err in pool.map(plan, single.toLocalIterator(prefetchPartitions=True)):
             if err is not None:
                 errors.append((key, err))
             else:

@@ -115,6 +115,34 @@ def test_chat_answers_keep_errors_and_empty_results(spark):
     assert spark.catalog.tableExists("answer_probe")
 
 
+def test_statements_that_differ_in_texts_are_answered_together(spark, monkeypatch, tmp_path):
+    import json
+
+    rows = [("O'Hare", 10.0, dt.date(2024, 1, 1)), ("Ohio", 20.0, dt.date(2024, 1, 1)), ("Bern", 30.0, dt.date(2024, 1, 2)), (None, 1.0, None)]
+    spark.createDataFrame(rows, "Location string, AQI_US double, Date date").createOrReplaceTempView("together_probe")
+    statements = [
+        *(f"SELECT Date, avg(AQI_US) AS a FROM together_probe WHERE Location ILIKE '{p}' GROUP BY Date" for p in ("%o%", "%er%", "%zz%")),
+        *(f"SELECT count(*) AS n FROM together_probe WHERE Location LIKE '{p}' OR AQI_US = 1" for p in ("O%", "%zz%")),
+        *(f"SELECT AQI_US FROM together_probe WHERE Location = '{p}'" for p in ("O''Hare", "Bern")),
+        *(f"SELECT Location FROM together_probe WHERE Date = '{d}' ORDER BY AQI_US DESC LIMIT 1" for d in ("2024-01-01", "2024-01-02")),
+        *(f"SELECT Location = '{p}' FROM together_probe WHERE AQI_US = 30" for p in ("Bern", "Ohio")),
+        *(f"SELECT max(AQI_US) AS m FROM together_probe WHERE Date = '{d}'" for d in ("2024-01-01", "2024-01-02", "soon")),
+    ]
+    alone = []
+    answer_rows = chat.answer_rows
+    monkeypatch.setattr(chat, "answer_rows", lambda s, key, text: alone.append(text) or answer_rows(s, key, text))
+    screened = chat.sql_statement_screen(spark, turns(spark, [f"```sql\n{s}\n```" for s in statements]))
+    out = chat.chat_answers(spark, screened, str(tmp_path / "answers")).orderBy("turn").collect()
+    assert [(r.turn, r.answer and json.loads(r.answer)) for r in out] == [
+        (0, {"Date": "2024-01-01", "a": 15.0}), (1, {"Date": "2024-01-02", "a": 30.0}), (2, None),
+        (3, {"n": 3}), (4, {"n": 1}), (5, {"AQI_US": 10.0}), (6, {"AQI_US": 30.0}),
+        (7, {"Location": "Ohio"}), (8, {"Location": "Bern"}),
+        (9, {"(Location = Bern)": True}), (10, {"(Location = Ohio)": False}), (11, {"m": 20.0}), (12, {"m": 30.0}), (13, None),
+    ]
+    assert [r.turn for r in out if r.error] == [13]
+    assert sorted(alone) == sorted(statements[7:])
+
+
 def test_table_usage_skips_cte_names_and_rejected_blocks(spark):
     replies = [
         "```sql\nWITH d AS (SELECT * FROM aqi_record)\nSELECT * FROM d JOIN current_aqi_data c ON d.Location = c.Location\n```",
