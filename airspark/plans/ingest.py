@@ -71,7 +71,8 @@ def ingest_pending_files(
     missing = pending.join(files.select("file_name"), "file_name", "left_anti")
     missing.withColumn("ingest_run", F.lit(run)).write.mode("append").parquet(posixpath.join(store.reports, "missing_files"))
 
-    candidates = files.join(pending_names, "file_name", "left_semi")
+    # A stored table may hand all bodies to one task.
+    candidates = files.join(pending_names, "file_name", "left_semi").repartition("file_name")
     parsed = snapshots.parse_snapshots(candidates).withColumn(
         "load_date", utc_date(snapshots.fetch_time())
     ).cache()
@@ -114,7 +115,7 @@ def land_snapshots(spark: SparkSession, store: Store, pages: DataFrame, ledger_s
     if ledger_seed is not None:
         ledgers.ensure(ledger_seed)
     ledger = ledgers.latest()
-    extracted = page_ops.extract_snapshots(pages)
+    extracted = page_ops.extract_snapshots(pages.repartition("page_id"))  # a stored table may hand all pages to one task
     extracted.where(~F.col("ok")).select("page_id", "url", "fetched_at", "error").write.mode("append").parquet(
         posixpath.join(store.reports, "pages_without_payload")
     )

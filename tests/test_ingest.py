@@ -83,6 +83,46 @@ def test_land_and_page_to_history_rerun(spark, sf_small):
     assert reports.count() >= 1
 
 
+def test_pages_and_files_of_one_partition_spread_over_tasks(spark, monkeypatch):
+    import json
+
+    from airspark.operators import pages as page_ops
+    from airspark.operators import snapshots
+
+    tasks = {}
+
+    def counted(name, function):
+        def call(rows, *more):
+            tasks[name] = rows.select(F.spark_partition_id()).distinct().count()
+            return function(rows, *more)
+        return call
+
+    monkeypatch.setattr(page_ops, "extract_snapshots", counted("pages", page_ops.extract_snapshots))
+    monkeypatch.setattr(snapshots, "parse_snapshots", counted("files", snapshots.parse_snapshots))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "4"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        # Pages and files made up for the test.
+        body = json.dumps({"stateData": [{"locationName": "A", "airComponents": [{"sensorName": "aqi", "sensorData": 1}]}]})
+        pages = spark.createDataFrame(
+            [(i, "u", dt.datetime(2024, 1, 1, 0, i), f"var singlelocations = {body};") for i in range(12)],
+            "page_id long, url string, fetched_at timestamp, html string").coalesce(1)
+        files = spark.createDataFrame([(f"f{i}", body) for i in range(12)], "file_name string, body string")
+        ledger = spark.createDataFrame([(str(i), "w", "t", f"f{i}", False) for i in range(12)],
+                                       "entry_key string, action_type string, time_stamp string, file_name string, is_read boolean")
+        st = store()
+        assert land_snapshots(spark, st, pages, ledger).count() == 12
+        path = os.path.join(st.root, "files")
+        files.coalesce(1).write.parquet(path)
+        ingest_pending_files(spark, st, spark.read.parquet(path))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert tasks["pages"] > 1 and tasks["files"] > 1
+
+
 def test_land_numbers_by_fetch_time_then_page(spark):
     import json
 
