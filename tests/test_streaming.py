@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from airspark.operators import current
+from airspark.operators import current, snapshots
 from airspark.operators.snapshots import flatten_snapshots, history_rows, parse_snapshots
 from airspark.schema import HISTORY_COLUMNS
 from airspark.sources.landing import read_landing, write_landing
@@ -43,6 +43,20 @@ def test_ingest_stream_waves_and_restart(spark, sf_small):
     assert spark_rows(read_history(spark, hist)) == spark_rows(expected)
 
 
+def test_ingest_stream_prepares_files_once_for_all_batches(spark, monkeypatch):
+    root, built, sums = folder(), [], snapshots.sensor_sums
+    landing, hist, ckpt, quar = (os.path.join(root, x) for x in ("landing", "history", "ckpt", "quarantine"))
+    monkeypatch.setattr(snapshots, "sensor_sums", lambda *a: built.append(1) or sums(*a))
+    # Bodies made up for the test; the last is cut short.
+    entry = '{"locationName": "A", "airComponents": [{"sensorName": "aqi", "sensorData": 2}]}'
+    bodies = [f'{{"stateData": [{entry}, {entry}]}}', f'{{"Locations": [{entry}]}}', '{"Locations": []}', f'{{"stateData": [{entry}']
+    write_landing(spark.createDataFrame([(f"{i}.json", b) for i, b in enumerate(bodies)], "file_name string, body string"), landing)
+    ingest_stream(spark, landing, hist, ckpt, quar, max_files=1)
+    assert sorted((r.source_file, r.aqi) for r in read_history(spark, hist).collect()) == [("0.json", 4.0), ("0.json", 4.0), ("1.json", 2.0)]
+    assert [(r.file_name, r.body) for r in spark.read.parquet(quar).collect()] == [("3.json", bodies[3])]
+    assert len(os.listdir(os.path.join(ckpt, "commits"))) >= 4 and len(built) == 1
+
+
 def test_streaming_current_out_of_order(spark, sf_small):
     """The newest loads arrive first; older loads arriving later never displace them."""
     root = folder()
