@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from airspark.plans import compaction
 
@@ -52,3 +53,34 @@ def test_a_run_that_stops_halfway_changes_no_rows(spark, table):
     before, files = rows(spark, table), paths(spark, table)
     compaction._merge(spark, table, [(dt.date(2024, 1, 1), 1)])
     assert rows(spark, table) == before and paths(spark, table) == files
+
+
+def test_small_files_are_opened_only_to_merge_them(spark, table, monkeypatch):
+    opened, files = [], compaction.table_files
+    monkeypatch.setattr(compaction, "table_files", lambda session, name: opened.append(len(session.table(name).inputFiles())) or files(session, name))
+    found = [tuple(r) for r in compaction.compact_table(spark, table).collect()]
+    assert found == [(dt.date(2024, 1, 1), 10, 5, 1), (dt.date(2024, 1, 2), 2, 1, 1)] and opened == [2]
+
+
+@pytest.mark.parametrize("lost", [0, 1])
+def test_dates_change_only_if_no_row_was_lost(spark, table, monkeypatch, lost):
+    """Rows that were counted twice in reading are no loss."""
+    before, files, merge = rows(spark, table), paths(spark, table), compaction._merge
+
+    def miscounted(*args):
+        read, merged = merge(*args)
+        return {"rows": 2 * read["rows"], "days": 2 * read["days"]}, merged.withColumn("rows", F.col("rows") - lost)
+
+    monkeypatch.setattr(compaction, "_merge", miscounted)
+    if lost:
+        with pytest.raises(RuntimeError, match="2024-01-01: 9 rows merged instead of 10"):
+            compaction.compact_table(spark, table)
+    else:
+        compaction.compact_table(spark, table)
+    assert rows(spark, table) == before and (paths(spark, table) == files) == bool(lost)
+
+
+def test_a_date_whose_folder_is_gone_is_passed_over(spark, table):
+    root = os.path.dirname(os.path.dirname(paths(spark, table)[0]))
+    spark.sql(f"ALTER TABLE {table} PARTITION (date = '2024-01-02') SET LOCATION '{root}/gone'")
+    assert [tuple(r) for r in compaction.compact_table(spark, table).collect()] == [(dt.date(2024, 1, 1), 10, 5, 1)]
