@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -76,10 +78,26 @@ def _by_date(files: DataFrame) -> DataFrame:
     return files.groupBy("date").agg(F.sum("rows").alias("rows"), F.count("path").alias("files"), F.sum("bytes").alias("bytes"), F.min("path").alias("path"))
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within it, a task that writes to one partition does not sort its rows first.
+
+    Spark sorts what is left once so many files are open, so one file without sorting needs a limit of two.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _merge(spark: SparkSession, table: str, crowded: list[tuple]) -> tuple[dict, DataFrame]:
     """Writes the dates of ``crowded`` (date, files) anew, one task for each file.
 
-    Returns the number of rows read and the sum of their dates in days, and the new files.
+    A task has rows of one date only, so it need not hold a whole file's rows to sort them by date. Returns the number of
+    rows read and the sum of their dates in days, and the new files.
     """
     path = posixpath.join(work_folder(spark, "merged"), "history")
     wanted = spark.createDataFrame(crowded, "date date, _files bigint")
@@ -90,6 +108,7 @@ def _merge(spark: SparkSession, table: str, crowded: list[tuple]) -> tuple[dict,
     dealt = rows.join(F.broadcast(wanted.withColumn("_first", first)), "date")
     place = F.col("_first") + F.pmod(F.xxhash64(*(c for c in rows.columns if c != "date")), F.col("_files"))
     dealt = dealt.withColumn("_place", place.cast("int")).repartitionById(sum(n for _, n in crowded), F.col("_place"))
-    dealt.select(*rows.columns).write.partitionBy("date").parquet(path)
+    with _unsorted_writes(spark):
+        dealt.select(*rows.columns).write.partitionBy("date").parquet(path)
     written = spark.read.schema(rows.schema).parquet(path).select("date", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes"))
     return read.get, written.groupBy("date", "path", "bytes").agg(F.count(F.lit(1)).alias("rows"))

@@ -2,9 +2,11 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from airspark.plans import compaction
@@ -62,6 +64,22 @@ def test_small_files_are_opened_only_to_merge_them(spark, table, monkeypatch):
     assert found == [(dt.date(2024, 1, 1), 10, 5, 1), (dt.date(2024, 1, 2), 2, 1, 1)] and opened == [2]
 
 
+def test_merged_files_are_written_without_sorting_them_first(spark, table, monkeypatch):
+    """A sort would hold all rows of a file in one task's memory."""
+    key, plans, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    usual = spark.conf.get(key)
+
+    def explained(self, path, *args, **options):
+        self._df.createOrReplaceTempView("merged_rows")
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {table} SELECT * FROM merged_rows").first()[0])
+        return write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    compaction.compact_table(spark, table)
+    assert len(plans) == 1 and "WriteFiles" in plans[0] and not re.search(r"WriteFiles\s+\+- (\*\(\d+\) )?Sort", plans[0])
+    assert spark.conf.get(key) == usual
+
+
 @pytest.mark.parametrize("lost", [0, 1])
 def test_dates_change_only_if_no_row_was_lost(spark, table, monkeypatch, lost):
     """Rows that were counted twice in reading are no loss."""
