@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airspark.functions.times import utc_date
@@ -165,17 +165,18 @@ def refresh_record(spark: SparkSession, store: str, batch: DataFrame, batch_id:
     The accumulated history is partitioned by (date, batch), so re-adding a batch replaces
     its own partitions; the record is partitioned by date and only touched dates are
     overwritten, from all rows seen so far for those dates. Rows of a date meet in a few tasks before
-    they are written, as otherwise each task would leave a file for every date; a large date is still split. The
-    touched dates are collected to the driver to prune partitions; they are bounded by the
-    days one batch spans.
+    they are written, as otherwise each task would leave a file for every date; a large date is still split. Storing
+    the batch also tells the dates it touches, so it is read once. They go to the driver to prune partitions and are
+    bounded by the days one batch spans.
     """
     seen = posixpath.join(store, "history")
     record = posixpath.join(store, "record")
     dated = batch.select(*HISTORY_COLUMNS).withColumn("date", utc_date(F.col("loaded_at")))
-    dated.withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", "date").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("date", "batch_id").parquet(seen)
-    touched = [r[0] for r in dated.select("date").distinct().collect()]
+    written = Observation()
+    # Observed after the rebalance: below it, Spark drops the observation of an empty batch.
+    dated = dated.withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", "date").observe(written, F.collect_set("date").alias("dates"))
+    dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch_id").parquet(seen)
+    touched = written.get["dates"]
     if not touched:
         return
     rows = read_all(spark, seen).where(F.col("date").isin(touched))

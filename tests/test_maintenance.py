@@ -114,3 +114,25 @@ def test_a_batch_leaves_few_files_for_each_date(spark, sf_tiny, tmp_path):
     maintenance.refresh_record(spark, str(tmp_path), rows, 0)
     files = [str(f.parent) for f in (tmp_path / "history").rglob("*.parquet")]
     assert len(files) == len(set(files))
+
+
+def test_a_batch_is_read_once(spark, sf_tiny, tmp_path):
+    rows, read = history(spark, sf_tiny).limit(50), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    maintenance.refresh_record(spark, str(tmp_path), spark.createDataFrame(rows.rdd.map(counted), rows.schema), 0)
+    assert read.value == 50
+
+
+def test_batches_without_a_date_leave_the_record_as_it_is(spark, sf_tiny, tmp_path):
+    rows = history(spark, sf_tiny)
+    undated = rows.limit(3).withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    maintenance.refresh_record(spark, str(tmp_path), rows.unionByName(undated), 0)
+    before = spark_rows(maintenance.stored_record(spark, str(tmp_path)))
+    assert before == spark_rows(record.daily_record(rows, sort=False))
+    for n, batch in enumerate((rows.where("aqi > 1e9"), rows.where("false"), undated), 1):
+        maintenance.refresh_record(spark, str(tmp_path), batch, n)
+        assert spark_rows(maintenance.stored_record(spark, str(tmp_path))) == before
