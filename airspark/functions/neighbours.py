hourly_series: keep each load in one row and take its means once

Symptom: the series sorted five rows for every load and spilled to disk on large histories.
Evidence: each measure became a row of its own before the lookup of the next value, finding the edges of the lookup's buckets sorted all these rows once more, as Spark cannot hash an aggregate of structs, and the means of loads were taken twice. With 11 million rows and a 2 GB heap 1,690 MB were spilled (Spark's event log).
Fix: a load stays one row, and the neighbour lookup can pass over missing values for each column. Bucket edges are aggregated column by column, which needs no sort for numbers and times, and read the same shuffled rows as the lookup itself. Changes between loads and outages use the same lookup and were not measured.
Effect: at 1 GB of input CPU 1135 -> 453 s, shuffle 3.92 -> 2.25 GB, spill 1.21 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 1107 -> 369 MB; at 6 GB of input CPU 5614 -> 1644 s, shuffle 22.10 -> 12.95 GB, spill 7.16 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 1141 -> 570 MB; with hot keys, at 1 GB of input CPU 920 -> 435 s, shuffle 3.39 -> 1.94 GB, spill 0.91 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 1141 -> 336 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET = 4096
@@ -25,33 +25,42 @@ def with_neighbour(
     direction: str = "previous",
     prefix: str | None = None,
     bucket_size: int = DEFAULT_BUCKET,
+    skip_nulls: bool = False,
 ) -> DataFrame:
     """Adds ``<prefix><col>`` for each of ``cols`` (and ``order``): the values of the row with
     the largest smaller (``previous``) or smallest larger (``next``) ``order`` in the same ``key``.
 
-    ``order`` is an integral column, unique within a key; absent neighbours give NULL.
+    With ``skip_nulls`` each column takes its value from the nearest such row that has one. ``order`` is an integral
+    column, unique within a key; absent neighbours give NULL.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction is 'previous' or 'next'")
     prefix = prefix if prefix is not None else ("prev_" if direction == "previous" else "next_")
     carried = [order, *cols]
-    shift = F.lag if direction == "previous" else F.lead
     bucketed = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_size)))
-    inner = Window.partitionBy(key, "_bucket").orderBy(order)
-    local = bucketed.select("*", *[shift(c).over(inner).alias(f"_in_{c}") for c in carried])
 
+    def nearest(col: str, within: list[str], by: str) -> Column:
+        if skip_nulls:
+            towards = F.asc(by) if direction == "previous" else F.desc(by)
+            passed = Window.partitionBy(*within).orderBy(towards).rowsBetween(Window.unboundedPreceding, -1)
+            return F.last(col, ignorenulls=True).over(passed)
+        shift = F.lag if direction == "previous" else F.lead
+        return shift(col).over(Window.partitionBy(*within).orderBy(by))
+
+    local = bucketed.select("*", *[nearest(c, [key, "_bucket"], order).alias(f"_in_{c}") for c in carried])
+
+    # One aggregate for each column: for a struct of them Spark would sort all rows.
     pick = F.max_by if direction == "previous" else F.min_by
-    edge = bucketed.groupBy(key, "_bucket").agg(pick(F.struct(*carried), F.col(order)).alias("_edge"))
-    across = Window.partitionBy(key).orderBy("_bucket")
-    carry = edge.select(key, "_bucket", shift("_edge").over(across).alias("_carry"))
+    at = {c: F.when(F.col(c).isNotNull(), F.col(order)) if skip_nulls else F.col(order) for c in carried}
+    edge = bucketed.groupBy(key, "_bucket").agg(*[pick(F.col(c), at[c]).alias(f"_edge_{c}") for c in carried])
+    carry = edge.select(key, "_bucket", *[nearest(f"_edge_{c}", [key], "_bucket").alias(f"_carry_{c}") for c in carried])
 
     joined = local.join(carry, [key, "_bucket"], "left")
-    has_local = F.col(f"_in_{order}").isNotNull()
-    out = joined.select(
+    has_local = {c: F.col(f"_in_{c if skip_nulls else order}").isNotNull() for c in carried}
+    return joined.select(
         *df.columns,
-        *[F.when(has_local, F.col(f"_in_{c}")).otherwise(F.col(f"_carry.{c}")).alias(prefix + c) for c in carried],
+        *[F.when(has_local[c], F.col(f"_in_{c}")).otherwise(F.col(f"_carry_{c}")).alias(prefix + c) for c in carried],
     )
-    return out
 
 
 def with_ordinal(df: DataFrame, key: str, order: str, name: str = "ordinal", bucket_size: int = DEFAULT_BUCKET) -> DataFrame:

@@ -8,7 +8,7 @@ a copy of the bucket before it, so no task has to hold a location's whole histor
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airspark.functions.neighbours import with_latest, with_neighbour
@@ -122,22 +122,36 @@ def hourly_series(history: DataFrame, max_gap: float = 6) -> DataFrame:
     A load counts for a measure if it has a value, the mean of all its rows'. An hour takes the value of a load
     at exactly that time, else the line between the last load before and the first after, if these are at most ``max_gap``
     hours apart, else NULL. Hours without any measure are left out. Each load fills the hours up to the next one, at
-    most ``max_gap`` of them, so work grows with the loads and not with the time they span.
+    most ``max_gap`` of them, so work grows with the loads and not with the time they span. A load stays one row with all
+    its measures; each measure looks for its own next value, as a load may lack some.
     """
     loads = history.groupBy("location_name", "loaded_at").agg(*(F.avg(m).alias(m) for m in SERIES_MEASURES))
-    values = F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in SERIES_MEASURES))
-    points = loads.select("location_name", F.unix_micros("loaded_at").alias("t0"), F.inline(values)).where("value IS NOT NULL")
-    points = points.select(F.struct("location_name", "measure").alias("series"), "t0", "value")
-    points = with_neighbour(points, "series", "t0", ["value"], "next", bucket_size=LOAD_BUCKET_MICROS)
-    hour, t0, t1 = F.lit(MICROS_PER_HOUR), F.col("t0"), F.col("next_t0")
-    first = F.ceil(t0 / hour)
-    linked = F.coalesce(t1 - t0 <= F.lit(int(max_gap * MICROS_PER_HOUR)), F.lit(False))
-    last = F.when(linked, F.ceil(t1 / hour) - 1).otherwise(F.floor(t0 / hour))
+    # As a struct, since a join matches NULL names only inside one.
+    points = loads.select(F.struct("location_name").alias("series"), F.unix_micros("loaded_at").alias("t0"), *SERIES_MEASURES)
+    points = points.withColumns({f"{m}_t": F.when(F.col(m).isNotNull(), F.col("t0")) for m in SERIES_MEASURES})
+    # By the lookup's buckets, so its window and its search for bucket edges share one shuffle and the means are taken once.
+    points = points.repartition("series", F.floor(F.col("t0") / F.lit(LOAD_BUCKET_MICROS)))
+    looked_up = [*SERIES_MEASURES, *(f"{m}_t" for m in SERIES_MEASURES)]
+    points = with_neighbour(points, "series", "t0", looked_up, "next", bucket_size=LOAD_BUCKET_MICROS, skip_nulls=True)
+    hour, t0 = F.lit(MICROS_PER_HOUR), F.col("t0")
+
+    def last_hour(m: str) -> Column:
+        """The last hour that the load fills for a measure; NULL if it has no value."""
+        t1 = F.col(f"next_{m}_t")
+        linked = F.coalesce(t1 - t0 <= F.lit(int(max_gap * MICROS_PER_HOUR)), F.lit(False))
+        return F.when(F.col(m).isNotNull(), F.when(linked, F.ceil(t1 / hour) - 1).otherwise(F.floor(t0 / hour)))
+
+    points = points.withColumns({f"{m}_last": last_hour(m) for m in SERIES_MEASURES})
+    first, last = F.ceil(t0 / hour), F.greatest(*(f"{m}_last" for m in SERIES_MEASURES))
     hours = points.where(first <= last).select("*", F.explode(F.sequence(first, last)).alias("n"))
     since = F.col("n") * hour - t0
-    value = F.when(since == 0, F.col("value")).otherwise(F.col("value") + (F.col("next_value") - F.col("value")) * since / (t1 - t0))
-    hours = hours.select("series.*", F.timestamp_micros(F.col("n") * hour).alias("hour"), value.alias("value"))
-    return hours.groupBy("location_name", "hour").agg(*(F.max(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in SERIES_MEASURES))
+
+    def value(m: str) -> Column:
+        on_line = F.col(m) + (F.col(f"next_{m}") - F.col(m)) * since / (F.col(f"next_{m}_t") - t0)
+        return F.when(F.col("n") <= F.col(f"{m}_last"), F.when(since == 0, F.col(m)).otherwise(on_line))
+
+    hours = hours.select("series.*", F.timestamp_micros(F.col("n") * hour).alias("hour"), *(value(m).alias(m) for m in SERIES_MEASURES))
+    return hours.groupBy("location_name", "hour").agg(*(F.max(m).alias(m) for m in SERIES_MEASURES))
 
 
 AQI_CHANGE_VS_PREVIOUS_SQL = """

@@ -113,3 +113,31 @@ def test_namesakes_and_stale(spark):
     assert got == [("", 2, ["1", "2"]), ("state", 2, ["10", "9"])]
     stale = [(r.location_name, r.hours_silent) for r in current.stale_locations(df, 24).collect()]
     assert stale == [("B", 49.0)]
+
+
+def test_hourly_series_looks_past_loads_that_lack_a_measure(spark):
+    """The loads lie on both sides of midnight, where the lookup's weekly buckets meet; a missing name is a series too."""
+    midnight = dt.datetime(2024, 1, 4)
+    for name in ("A", None):
+        rows = [
+            {"location_name": name, "loaded_at": midnight - dt.timedelta(minutes=90), "aqi": 10.0, "h": 1.0},
+            {"location_name": name, "loaded_at": midnight - dt.timedelta(minutes=30), "h": 2.0},
+            {"location_name": name, "loaded_at": midnight + dt.timedelta(minutes=30), "aqi": 30.0, "h": 4.0},
+            {"location_name": name, "loaded_at": midnight + dt.timedelta(minutes=30), "aqi": 50.0},
+            {"location_name": name, "loaded_at": midnight + dt.timedelta(hours=9), "t": 7.0},
+            {"location_name": name, "loaded_at": None, "aqi": 99.0, "t": 99.0},
+        ]
+        found = sorted(map(tuple, timeseries.hourly_series(hist(spark, rows)).collect()), key=lambda r: r[1])
+        assert found == [
+            (name, midnight - dt.timedelta(hours=1), 17.5, None, None, 1.5, None),
+            (name, midnight, 32.5, None, None, 3.0, None),
+            (name, midnight + dt.timedelta(hours=9), None, None, None, None, 7.0),
+        ]
+
+
+def test_hourly_series_takes_the_means_of_loads_once(spark):
+    rows = [{"location_name": "A", "loaded_at": t, "aqi": 1.0} for t in (T10, T11, T12)]
+    series = timeseries.hourly_series(hist(spark, rows))
+    assert series.count() == 3 and len(series.collect()) == 3
+    ran = series._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("functions=[avg(") == 1 and "ReusedExchange" in ran
